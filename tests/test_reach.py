@@ -18,6 +18,10 @@ CASES = [
     (reach_jobs.first_offered_levels, intervals.FIRST_OFFERED_LEVELS_SQL),
     (reach_jobs.merge_offer_windows, intervals.MERGE_OFFER_WINDOWS_SQL),
     (reach_jobs.subs_in_window, intervals.SUBS_IN_WINDOW_SQL),
+    (reach_jobs.decay_forecast, forecast.DECAY_FORECAST_SQL),
+    (reach_jobs.decay_backtest, forecast.DECAY_BACKTEST_SQL),
+    (reach_jobs.forecast_errors, forecast.FORECAST_ERRORS_SQL),
+    (reach_jobs.day_ratio_profile, forecast.DAY_RATIO_PROFILE_SQL),
 ]
 
 
