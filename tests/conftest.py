@@ -58,7 +58,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if hasattr(v, "to_pydatetime"):
         v = v.to_pydatetime()
     if isinstance(v, datetime.datetime):
@@ -84,11 +84,14 @@ def _norm(v):
     return v
 
 
+def _sort_key(t):
+    return tuple((x is None, str(type(x)), round(x, 6) if isinstance(x, float) else (x if x is not None else 0))
+                 for x in t)
+
+
 def rows_of(records, cols):
-    out = []
-    for r in records:
-        out.append(tuple(_norm(r[c]) for c in cols))
-    return sorted(out, key=lambda t: tuple((x is None, str(type(x)), x if x is not None else 0) for x in t))
+    out = [tuple(_norm(r[c]) for c in cols) for r in records]
+    return sorted(out, key=_sort_key)
 
 
 def assert_same(spark_df, con, sql, cols=None, rel=1e-6):
@@ -102,6 +105,6 @@ def assert_same(spark_df, con, sql, cols=None, rel=1e-6):
     for a, b in zip(g, e):
         for x, y in zip(a, b):
             if isinstance(x, float) and isinstance(y, float):
-                assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-6), (a, b)
+                assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-9), (a, b)
             else:
                 assert x == y, (a, b)

@@ -104,14 +104,15 @@ def _merge_date_ranges(df: DataFrame, keys: list[str], lo: str = "lo", hi: str =
 
 
 def accounts_in_windows(cycles: DataFrame, lengths, first_start, last_start,
-                        segments: DataFrame | None = None) -> DataFrame:
+                        segments: DataFrame | None = None, missing_segment: str | None = None) -> DataFrame:
     """Distinct subscribed accounts for every window [s, s + L - 1].
 
     ``cycles`` has user_id, cycle_start, cycle_expire (null = open).  An
     account counts for a window when any of its periods overlaps it.  Start
     dates s run from ``first_start`` to ``last_start``.  With ``segments``
-    (user_id, segment) rows are also given per segment (zero rows dropped);
-    the 'ALL' rows cover every start date.
+    (user_id, segment) rows are also given per segment (zero rows dropped),
+    accounts absent from ``segments`` under ``missing_segment``; the 'ALL'
+    rows cover every start date.
 
     A period [a, b] overlaps [s, s + L - 1] exactly when s lies in
     [a - L + 1, b]; these start ranges are merged per account and turned
@@ -130,7 +131,9 @@ def accounts_in_windows(cycles: DataFrame, lengths, first_start, last_start,
         F.col("end_c").alias("hi")).filter(F.col("lo") <= F.col("hi"))
     islands = _merge_date_ranges(ranges, ["user_id", "days"])
     if segments is not None:
-        islands = islands.join(segments.select("user_id", "segment"), "user_id", "left")
+        known = segments.select("user_id", "segment", F.lit(True).alias("_known"))
+        islands = islands.join(known, "user_id", "left").withColumn(
+            "segment", F.when(F.col("_known").isNull(), F.lit(missing_segment)).otherwise(F.col("segment")))
         labelled = islands.select("days", "lo", "hi", F.explode(F.array(
             F.struct(F.lit("ALL").alias("seg"), F.lit(True).alias("is_all")),
             F.struct(F.col("segment").alias("seg"), F.lit(False).alias("is_all")))).alias("g"))
@@ -177,7 +180,7 @@ def subscribed_per_day(cycles: DataFrame, first_date, last_date) -> DataFrame:
 
 def subscribed_per_month(cycles: DataFrame, first_month, last_month) -> DataFrame:
     """Distinct accounts with a period overlapping each month: (month, subs)."""
-    first = F.lit(first_month).cast("date")
+    first = F.trunc(F.lit(first_month).cast("date"), "month")
     last = F.last_day(F.lit(last_month).cast("date"))
     ranges = cycles.select(
         "user_id", F.greatest("cycle_start", first).alias("lo"),
