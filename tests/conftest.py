@@ -17,10 +17,8 @@ TABLES = ["heartbeats", "subscription_cycles", "profiles", "title_catalog", "off
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     s = build_session("local[4]", shuffle_partitions=4)
-    ckpt = str(tmp_path_factory.mktemp("ckpt"))
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", ckpt)
-        s.sparkContext.setCheckpointDir(ckpt)
+    if not s.conf.get("spark.checkpoint.dir", None) and not s.sparkContext.getCheckpointDir():
+        s.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("ckpt")))
     yield s
 
 

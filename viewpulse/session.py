@@ -56,8 +56,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     and single-machine runs work out of the box.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    if not configured and spark.sparkContext.getCheckpointDir():
+        # Set on the context in this run (the setting itself is fixed at start-up).
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     if configured:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(configured)
@@ -66,7 +67,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     folder = tempfile.mkdtemp(prefix="viewpulse-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
     return folder
 
