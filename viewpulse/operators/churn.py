@@ -24,9 +24,13 @@ FEATURES = ("weeks_viewed", "titles_viewed", "series_viewed", "movies_viewed", "
             "hours_total", "tenure")
 
 
-def churn_list(cycles: DataFrame, min_paid_days: int = 7) -> DataFrame:
-    """One clean row per paid period with cancel flags and the previous period's expiry."""
-    collapsed = cycles.groupBy(*PERIOD_KEY).agg(
+def collapse_extract(extract: DataFrame) -> DataFrame:
+    """One row per (sub_id, cycle_start): greatest value of each field over the row's copies.
+
+    Greatest values merge the same way whatever the order or repetition of
+    the extracts they come from, which makes the collapsed state upsertable.
+    """
+    return extract.groupBy(*PERIOD_KEY).agg(
         F.max("user_id").alias("user_id"),
         F.max(F.lower(F.trim("provider"))).alias("provider"),
         F.max("tenure").alias("tenure"),
@@ -35,6 +39,10 @@ def churn_list(cycles: DataFrame, min_paid_days: int = 7) -> DataFrame:
         F.max("is_cancel").alias("is_cancel"),
         F.max("is_voluntary").alias("is_voluntary"),
         F.max((F.col("signup_offer") == F.lit("free_trial")).cast("int")).alias("free_trial"))
+
+
+def clean_periods(collapsed: DataFrame, min_paid_days: int = 7) -> DataFrame:
+    """Paid periods from collapsed rows: short and free-trial first periods dropped, previous expiry added."""
     short = F.col("cycle_expire").isNotNull() & (
         F.datediff("cycle_expire", "cycle_start") <= F.lit(min_paid_days))
     trial = (F.col("free_trial") == 1) & (F.col("tenure") == 1)
@@ -47,6 +55,11 @@ def churn_list(cycles: DataFrame, min_paid_days: int = 7) -> DataFrame:
         F.lag("cycle_expire").over(by_sub).alias("prev_expire"))
 
 
+def churn_list(cycles: DataFrame, min_paid_days: int = 7) -> DataFrame:
+    """One clean row per paid period with cancel flags and the previous period's expiry."""
+    return clean_periods(collapse_extract(cycles), min_paid_days)
+
+
 def period_sku(cycles: DataFrame) -> DataFrame:
     """Product of each period: the greatest sku text among its copies."""
     return cycles.groupBy(*PERIOD_KEY).agg(F.max("sku").alias("sku"))

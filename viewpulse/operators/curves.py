@@ -40,8 +40,8 @@ def tenure_bucket(c: Column | str = "tenure") -> Column:
     return out
 
 
-def grouped_bins(features: DataFrame, edges=HOUR_BIN_EDGES) -> DataFrame:
-    """Churn by hours bin for all periods ('ALL') and per tenure bucket, in one aggregation."""
+def grouped_bins(features: DataFrame, edges=HOUR_BIN_EDGES, extra_groups: tuple = ()) -> DataFrame:
+    """Churn by hours bin for all periods ('ALL'), per tenure bucket and per extra group label, in one pass."""
     h = F.col("hours_total")
     lower = F.lit(float(edges[-1]))
     for lo, hi in reversed(list(zip(edges[:-1], edges[1:]))):
@@ -49,7 +49,7 @@ def grouped_bins(features: DataFrame, edges=HOUR_BIN_EDGES) -> DataFrame:
     upper = F.lit(None).cast("double")
     for lo, hi in zip(edges[:-1], edges[1:]):
         upper = F.when(F.col("bin_lower") == F.lit(float(lo)), F.lit(float(hi))).otherwise(upper)
-    groups = F.filter(F.array(F.lit("ALL"), tenure_bucket()), lambda g: g.isNotNull())
+    groups = F.filter(F.array(F.lit("ALL"), tenure_bucket(), *extra_groups), lambda g: g.isNotNull())
     rows = features.select(F.explode(groups).alias("grp"), lower.alias("bin_lower"), "is_cancel")
     return (rows.groupBy("grp", "bin_lower").agg(F.count(F.lit(1)).cast("bigint").alias("periods"),
                                                  F.sum("is_cancel").cast("bigint").alias("cancels"))

@@ -292,3 +292,29 @@ JOIN lab ON lab.show_key = p.show_key
 WHERE p.day IN (1, 4, 7, 31, 90) AND p.pct_actives IS NOT NULL
 GROUP BY ALL
 """.format(pct=PCT_ACTIVES_DAILY_SQL, labels=TITLE_TYPE_LABEL_SQL)
+
+
+def kpi_curves(pct: DataFrame, forecast: DataFrame, labels: DataFrame) -> DataFrame:
+    """One KPI curve per show and day from three sources, labelled by phase.
+
+    actual: observed percent actives; post_launch: the decay forecast of a
+    young show; pre_launch: the median curve of shows of the same type and
+    category (the prior before any viewing).  ``is_latest`` marks, per show
+    and day, the most informed value: actual, else post-launch, else
+    pre-launch.  All groups are per show or per (type, category, day).
+    """
+    typed = pct.join(F.broadcast(labels.select("show_key", "originals_type", "content_category")), "show_key")
+    prior = typed.groupBy("originals_type", "content_category", "day").agg(
+        F.median("pct_actives").alias("value"))
+    shows = typed.select("show_key", "originals_type", "content_category").distinct()
+    pre = (shows.join(prior, ["originals_type", "content_category"])
+           .select("show_key", F.col("day").cast("int").alias("day"), F.lit("pre_launch").alias("phase"), "value"))
+    actual = pct.select("show_key", F.col("day").cast("int").alias("day"), F.lit("actual").alias("phase"),
+                        F.col("pct_actives").alias("value"))
+    post = forecast.filter(F.col("prediction").isNotNull()).select(
+        "show_key", F.col("to_day").cast("int").alias("day"), F.lit("post_launch").alias("phase"),
+        F.col("prediction").alias("value"))
+    rows = actual.unionByName(post).unionByName(pre).filter(F.col("value").isNotNull())
+    order = F.when(F.col("phase") == "actual", 0).when(F.col("phase") == "post_launch", 1).otherwise(2)
+    w = Window.partitionBy("show_key", "day").orderBy(order)
+    return rows.withColumn("is_latest", F.row_number().over(w) == 1)
