@@ -25,8 +25,12 @@ from pyspark.sql.types import ArrayType, FloatType, StructField, StructType
 
 CHUNK_TOKENS = 500
 CHUNK_OVERLAP = 50
-# Characters that separate tokens: the Unicode white-space characters.
-WHITESPACE = r"[\t\n\x0B\f\r\x1C-\x1F \x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
+# Characters that separate tokens: the Unicode white-space characters.  The
+# ones outside ASCII are first mapped to a blank (a plain character map), so
+# the split itself only needs a small ASCII class.
+WIDE_SPACES = "".join(chr(c) for c in [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F,
+                                       0x205F, 0x3000])
+ASCII_SPACES = r"[\t\n\x0B\f\r\x1C-\x1F ]+"
 WORD = r"[\p{L}\p{N}]+"
 CANDIDATES = 20
 TOP_K = 5
@@ -37,7 +41,8 @@ DOC_BLOCK_ROWS = 5000
 
 def tokens(text: Column) -> Column:
     """Maximal runs of non-white-space characters, in order (empty for null or blank text)."""
-    parts = F.split(F.coalesce(text, F.lit("")), WHITESPACE)
+    blanked = F.translate(F.coalesce(text, F.lit("")), WIDE_SPACES, " " * len(WIDE_SPACES))
+    parts = F.split(blanked, ASCII_SPACES)
     return F.filter(parts, lambda t: t != F.lit(""))
 
 
@@ -51,8 +56,10 @@ def chunk_documents(documents: DataFrame, size: int = CHUNK_TOKENS, overlap: int
     toks = documents.select("doc_id", tokens(F.col("text")).alias("t")).withColumn("n", F.size("t"))
     last = F.when(F.col("n") <= overlap, F.lit(0)).otherwise(
         F.floor((F.col("n") - overlap - 1) / F.lit(stride)))
+    # The token array rides along the exploded rows only inside one code-generated
+    # stage: the next projection keeps just the chunk's own slice.
     chunks = toks.filter(F.col("n") > 0).select(
-        "doc_id", "t", "n", F.explode(F.sequence(F.lit(0), last.cast("int"))).alias("chunk_no"))
+        "doc_id", "t", F.explode(F.sequence(F.lit(0), last.cast("int"))).alias("chunk_no"))
     piece = F.slice("t", F.col("chunk_no") * stride + 1, size)
     return chunks.select("doc_id", F.col("chunk_no").cast("int").alias("chunk_no"),
                          F.size(piece).cast("int").alias("n_tokens"), F.array_join(piece, " ").alias("chunk_text"))
