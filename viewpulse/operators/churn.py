@@ -232,14 +232,20 @@ def quantile_bins(features: DataFrame, bins: int = 99, value: str = "hours_total
     hist = value_histogram(features, value, {"cancels": F.col("is_cancel")})
     ranked = ranked_histogram(hist)
     probs = spark.range(bins + 1).select(F.col("id").cast("int").alias("i"), (F.col("id") / bins).alias("p"))
-    edges = interpolated_quantiles(ranked, probs).select("q").distinct()
-    order = Window.orderBy("q")
-    spans = (edges.select(F.col("q").alias("lower"), F.lead("q").over(order).alias("upper"),
-                          F.row_number().over(order).alias("k"))
-             .filter(F.col("upper").isNotNull()))
-    cond = (((F.col("value") > F.col("lower")) | ((F.col("k") == 1) & (F.col("value") == F.col("lower"))))
-            & (F.col("value") <= F.col("upper")))
-    joined = hist.join(F.broadcast(spans), cond)
+    # At most bins + 1 distinct edges: a constant sorted array.  A value v falls in bin j
+    # (edges e[j-1] < v <= e[j], the first bin closed at e[0]) where j = edges below v.
+    edges = sorted(r.q for r in interpolated_quantiles(ranked, probs).select("q").distinct().collect())
+    if len(edges) < 2:
+        return spark.createDataFrame([], "lower double, upper double, mid double, periods bigint, cancels bigint, "
+                                         "churn_rate double")
+    arr = F.array(*[F.lit(float(e)) for e in edges])
+    v = F.col("value")
+    below = F.size(F.filter(arr, lambda e: e < v))
+    j = (F.when(v == F.lit(float(edges[0])), F.lit(1))
+         .when((v > F.lit(float(edges[0]))) & (v <= F.lit(float(edges[-1]))), below))
+    joined = (hist.withColumn("j", j).filter(F.col("j").isNotNull())
+              .withColumn("lower", F.element_at(arr, F.col("j")))
+              .withColumn("upper", F.element_at(arr, F.col("j") + 1)))
     return joined.groupBy("lower", "upper").agg(
         F.sum("cnt").cast("bigint").alias("periods"), F.sum("cancels").cast("bigint").alias("cancels")
     ).select("lower", "upper", ((F.col("lower") + F.col("upper")) / 2).alias("mid"), "periods", "cancels",
@@ -269,12 +275,12 @@ def model_feature_matrix(features: DataFrame, skus: DataFrame, periods: DataFram
     scaled = ("weeks_viewed", "titles_viewed", "hours_total", "tenure")
     rows = (features.join(skus, PERIOD_KEY)
             .join(periods.select(*PERIOD_KEY, "provider"), PERIOD_KEY))
-    # A single row of column minima and maxima, attached to every row.
-    bounds = rows.agg(*[F.min(c).alias(f"lo_{c}") for c in scaled], *[F.max(c).alias(f"hi_{c}") for c in scaled])
-    rows = rows.crossJoin(F.broadcast(bounds))
+    # Column minima and maxima: one small aggregate, used as constants.
+    bounds = rows.agg(*[F.min(c).alias(f"lo_{c}") for c in scaled],
+                      *[F.max(c).alias(f"hi_{c}") for c in scaled]).first()
 
     def minmax(c):
-        lo, hi = F.col(f"lo_{c}"), F.col(f"hi_{c}")
+        lo, hi = F.lit(bounds[f"lo_{c}"]), F.lit(bounds[f"hi_{c}"])
         return F.when(hi == lo, F.lit(0.0)).otherwise((F.col(c) - lo) / (hi - lo)).cast("double").alias(f"{c}_s")
     return rows.select(
         *PERIOD_KEY,

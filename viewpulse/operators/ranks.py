@@ -31,11 +31,10 @@ def ranked_histogram(hist: DataFrame, ranges: int = RANGES) -> DataFrame:
     ``hist`` has distinct ``value`` and ``cnt``.
     """
     probs = F.array(*[F.lit(i / ranges) for i in range(1, ranges)])
-    # One row: the range cut points (bounded by ``ranges``), broadcast to every task.
-    cuts = hist.agg(F.array_distinct(F.percentile_approx("value", probs, 4 * ranges)).alias("cuts"))
-    with_range = (hist.crossJoin(F.broadcast(cuts))
-                  .withColumn("rng", F.size(F.filter("cuts", lambda c: c < F.col("value"))))
-                  .drop("cuts"))
+    # The range cut points (at most ``ranges`` values) become a constant array.
+    cuts = hist.agg(F.array_distinct(F.percentile_approx("value", probs, 4 * ranges)).alias("cuts")).first()["cuts"]
+    cut_array = F.array(*[F.lit(c) for c in (cuts or [])]) if cuts else F.array().cast("array<double>")
+    with_range = hist.withColumn("rng", F.size(F.filter(cut_array, lambda c: c < F.col("value"))))
     in_range = Window.partitionBy("rng").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
     local = with_range.withColumn("below_in_range", F.coalesce(F.sum("cnt").over(in_range), F.lit(0)))
     totals = with_range.groupBy("rng").agg(F.sum("cnt").alias("range_cnt"))
@@ -54,10 +53,12 @@ def order_statistics(ranked: DataFrame, positions: DataFrame) -> DataFrame:
 
     A position p falls on the value whose rows occupy [below, below + cnt).
     """
-    return (ranked.select("value", "below", "cnt")
-            .join(F.broadcast(positions),
-                  (F.col("pos") >= F.col("below")) & (F.col("pos") < F.col("below") + F.col("cnt")))
-            .select("pos", "value"))
+    wanted = sorted({int(r.pos) for r in positions.collect()})
+    if not wanted:
+        return ranked.sparkSession.createDataFrame([], "pos bigint, value double")
+    pos = F.array(*[F.lit(p).cast("bigint") for p in wanted])
+    held = F.filter(pos, lambda p: (p >= F.col("below")) & (p < F.col("below") + F.col("cnt")))
+    return ranked.select("value", F.explode(held).alias("pos")).select("pos", "value")
 
 
 def interpolated_quantiles(ranked: DataFrame, probs: DataFrame) -> DataFrame:
@@ -65,8 +66,8 @@ def interpolated_quantiles(ranked: DataFrame, probs: DataFrame) -> DataFrame:
 
     ``probs`` has ``i`` and ``p`` (a small table); returns ``i``, ``p``, ``q``.
     """
-    n = ranked.agg(F.max("n").alias("n"))
-    spots = (probs.crossJoin(F.broadcast(n))
+    n = ranked.agg(F.max("n")).first()[0] or 0
+    spots = (probs.withColumn("n", F.lit(n).cast("bigint"))
              .withColumn("h", F.col("p") * (F.col("n") - 1))
              .withColumn("lo_pos", F.floor("h").cast("bigint"))
              .withColumn("hi_pos", F.least(F.ceil("h"), F.col("n") - 1).cast("bigint")))

@@ -8,6 +8,8 @@ pairing periods with shows.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -108,20 +110,20 @@ def evergreen_titles(hours_by_day: DataFrame, min_h60: float = 0.015, growth: fl
             .select("show_key", "h60", "h91", (F.col("h91") / F.col("h60")).alias("growth")))
 
 
-def decay_weights(spark, a: float, b: float, c: float, days: int = 60) -> DataFrame:
-    """f(x) = a exp(b x) + c for x = 1..days, normalised to sum 1 (a small table)."""
-    f = F.lit(a) * F.exp(F.lit(b) * F.col("x")) + F.lit(c)
-    w = spark.range(1, days + 1).select(F.col("id").cast("int").alias("x")).withColumn("f", f)
-    total = w.agg(F.sum("f").alias("total"))
-    return w.crossJoin(F.broadcast(total)).select("x", (F.col("f") / F.col("total")).alias("weight"))
+def decay_weights(a: float, b: float, c: float, days: int = 60) -> list[tuple[int, float]]:
+    """(x, weight) for x = 1..days: f(x) = a exp(b x) + c normalised to sum 1 (fixed by the parameters)."""
+    f = [a * math.exp(b * x) + c for x in range(1, days + 1)]
+    total = sum(f)
+    return [(x, v / total) for x, v in zip(range(1, days + 1), f)]
 
 
 def value_allocation(hours_by_day: DataFrame, a: float, b: float, c: float, days: int = 60) -> DataFrame:
     """Spread each show's first-``days`` value over its days by a normalised decay, summed by month."""
     values = hours_by_day.filter(F.col("day") == days - 1).select(
         "show_key", F.col("local_date").alias("last_date"), F.col("cumulative_hours").alias("value"))
-    weights = decay_weights(hours_by_day.sparkSession, a, b, c, days)
-    spread = (values.crossJoin(F.broadcast(weights))
+    weights = F.array(*[F.struct(F.lit(x).alias("x"), F.lit(w).alias("weight"))
+                        for x, w in decay_weights(a, b, c, days)])
+    spread = (values.select("show_key", "last_date", "value", F.inline(weights))
               .withColumn("local_date", F.date_add(F.date_sub("last_date", days - 1), F.col("x") - 1)))
     return spread.groupBy("show_key", F.trunc("local_date", "month").alias("month")).agg(
         F.sum(F.col("value") * F.col("weight")).alias("allocated"))
