@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from viewpulse.operators import churn, ingest
-from viewpulse.sources.sinks import write_table
+from viewpulse.session import run_folder
+from viewpulse.sources.sinks import write_table, write_then_read
 from viewpulse.sources.tables import Tables
 
 
-def heartbeat_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
-    return ingest.clean_fact(ingest.checked_reports(t.heartbeats), t.geo_map)
+def heartbeat_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the clean viewing fact and the quarantine, and return the stored fact."""
+    out_dir = out_dir or run_folder(spark, "ingest")
+    paths = load_heartbeats(spark, base_dir, out_dir)
+    return spark.read.parquet(paths["fact"]).select(*ingest.FACT_COLUMNS)
 
 
 def load_heartbeats(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
@@ -23,8 +26,10 @@ def load_heartbeats(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
     return {"fact": fact, "quarantine": bad}
 
 
-def churn_list_build(spark: SparkSession, base_dir: str) -> DataFrame:
-    return churn.churn_list(Tables(spark, base_dir).subscription_cycles)
+def churn_list_build(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean paid periods, written over the churn list table."""
+    return write_then_read(churn.churn_list(Tables(spark, base_dir).subscription_cycles),
+                           out_dir or f"{run_folder(spark, 'churn')}/churn_list")
 
 
 def engagement_fact_build(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -45,7 +50,7 @@ def stream_60d_before_expiry(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def churn_rate_by_tenure(spark: SparkSession, base_dir: str) -> DataFrame:
-    return churn.churn_rate_by_tenure(churn_list_build(spark, base_dir))
+    return churn.churn_rate_by_tenure(churn.churn_list(Tables(spark, base_dir).subscription_cycles))
 
 
 def churn_bins(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -82,4 +87,4 @@ def model_feature_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sample_balanced(spark: SparkSession, base_dir: str, n: int = 1_000_000, seed: int = 42) -> DataFrame:
-    return churn.sample_balanced(churn_list_build(spark, base_dir), n, seed)
+    return churn.sample_balanced(churn.churn_list(Tables(spark, base_dir).subscription_cycles), n, seed)

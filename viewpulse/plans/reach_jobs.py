@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from viewpulse.operators import forecast, intervals, reach, views
+from viewpulse.session import run_folder
+from viewpulse.sources.sinks import write_then_read
 from viewpulse.sources.tables import Tables
 
 
-def title_reach_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+def title_reach_daily(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Reach per show and day, written partitioned by local_date."""
     t = Tables(spark, base_dir)
-    return reach.title_reach_daily(t.heartbeats, t.title_catalog)
+    return write_then_read(reach.title_reach_daily(t.heartbeats, t.title_catalog),
+                           out_dir or f"{run_folder(spark, 'reach')}/title_reach_daily", ["local_date"])
 
 
 def daily_viewers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -24,20 +28,25 @@ def approx_daily_reach(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def hours_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reach.hours_ranking(title_reach_daily(spark, base_dir))
+    t = Tables(spark, base_dir)
+    return reach.hours_ranking(reach.title_reach_daily(t.heartbeats, t.title_catalog))
 
 
-def user_days_build(spark: SparkSession, base_dir: str) -> DataFrame:
-    return views.user_days(Tables(spark, base_dir).heartbeats)
+def user_days_build(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Account-days of activity with plays and seconds, written partitioned by local_date."""
+    return write_then_read(views.user_days(Tables(spark, base_dir).heartbeats),
+                           out_dir or f"{run_folder(spark, 'reach')}/user_days", ["local_date"])
 
 
 def active_base_cumulative(spark: SparkSession, base_dir: str) -> DataFrame:
     return reach.active_base_cumulative(Tables(spark, base_dir).heartbeats)
 
 
-def pct_actives_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+def pct_actives_daily(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The daily forecasting metric, written as the table the forecast reads."""
     t = Tables(spark, base_dir)
-    return reach.pct_actives_daily(t.heartbeats, t.title_catalog, t.offering_windows)
+    return write_then_read(reach.pct_actives_daily(t.heartbeats, t.title_catalog, t.offering_windows),
+                           out_dir or f"{run_folder(spark, 'reach')}/pct_actives_daily")
 
 
 def title_type_label(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -54,8 +63,10 @@ def decay_multipliers(spark: SparkSession, base_dir: str) -> DataFrame:
     return forecast.decay_multipliers(*_pct_and_labels(spark, base_dir))
 
 
-def decay_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
-    return forecast.decay_forecast(*_pct_and_labels(spark, base_dir))
+def decay_forecast(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Forecasts of young shows, written to the forecast table."""
+    return write_then_read(forecast.decay_forecast(*_pct_and_labels(spark, base_dir)),
+                           out_dir or f"{run_folder(spark, 'forecast')}/decay_forecast")
 
 
 def decay_backtest(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -23,3 +23,14 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Append ``df`` to the Parquet table at ``path``."""
     return write_table(df, path, partition_by, mode="append")
+
+
+def write_then_read(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as the job's table at ``path`` and return the stored table (same columns and types).
+
+    Reading the stored table back cuts the lineage: whatever runs on the
+    result reads files instead of recomputing the job.
+    """
+    schema = df.schema
+    write_table(df, path, partition_by)
+    return df.sparkSession.read.schema(schema).parquet(path).select(*schema.names)
