@@ -70,3 +70,18 @@ def test_quarantine_holds_every_rejected_report(spark, odd_dir):
     distinct = t.heartbeats.select("heartbeat_id").distinct().count()
     assert bad.count() + good.count() == distinct
     assert bad.filter(F.col("reject_reason").isNull()).count() == 0
+
+
+def test_engagement_rerun_replaces_only_recent_dates(spark, small_dir, tmp_path):
+    import glob
+    import os
+    target = str(tmp_path / "engagement")
+    first = churn_jobs.engagement_fact_build(spark, small_dir, target)
+    n = first.count()
+    dates = sorted(glob.glob(f"{target}/region=*/local_date=*"))
+    latest = max(d.rsplit("=", 1)[1] for d in dates)
+    old = [d for d in dates if d.rsplit("=", 1)[1] < latest]
+    stamps = {f: os.path.getmtime(f) for d in old for f in glob.glob(f"{d}/*.parquet")}
+    again = churn_jobs.engagement_fact_build(spark, small_dir, target)
+    assert again.count() == n
+    assert all(os.path.getmtime(f) == m for f, m in stamps.items())

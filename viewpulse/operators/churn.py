@@ -89,13 +89,19 @@ def _in_period(views: DataFrame, periods: DataFrame) -> Column:
 def engagement_fact(periods: DataFrame, heartbeats: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each period's qualified viewing by asset and date, with asset metadata."""
     views = account_views(heartbeats, catalog)
-    p = periods.select("sub_id", "cycle_start", "user_id", "cycle_expire")
+    carried = [c for c in ("region",) if c in periods.columns]
+    p = periods.select("sub_id", "cycle_start", "user_id", "cycle_expire", *carried)
     joined = views.join(p, _in_period(views, p)).select(
-        "sub_id", "cycle_start", p.user_id, "title_id", "local_date", "hours", "plays")
+        "sub_id", "cycle_start", p.user_id, "title_id", "local_date", "hours", "plays", *carried)
     meta = catalog.select("title_id", "series_id", "content_category", "program_type", "asset_type")
     return joined.join(F.broadcast(meta), "title_id").select(
         "sub_id", "cycle_start", "user_id", "title_id", "local_date", "series_id", "content_category",
-        "program_type", "asset_type", "hours", "plays")
+        "program_type", "asset_type", "hours", "plays", *carried)
+
+
+def period_regions(cycles: DataFrame) -> DataFrame:
+    """Region of each period (greatest value over the period's copies)."""
+    return cycles.groupBy(*PERIOD_KEY).agg(F.max("region").alias("region"))
 
 
 def period_features(periods: DataFrame, engagement: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from viewpulse.operators import churn, ingest
 from viewpulse.session import run_folder
@@ -32,10 +34,35 @@ def churn_list_build(spark: SparkSession, base_dir: str, out_dir: str | None = N
                            out_dir or f"{run_folder(spark, 'churn')}/churn_list")
 
 
-def engagement_fact_build(spark: SparkSession, base_dir: str) -> DataFrame:
+ENGAGEMENT_COLUMNS = ["sub_id", "cycle_start", "user_id", "title_id", "local_date", "series_id", "content_category",
+                      "program_type", "hours", "plays"]
+
+
+def load_engagement(spark: SparkSession, base_dir: str, target: str) -> str:
+    """Write the engagement fact partitioned by (region, local_date).
+
+    On a rerun only dates from the latest stored date onward are
+    recomputed, and only their partitions are replaced (dynamic partition
+    overwrite); earlier dates stay as stored.
+    """
     t = Tables(spark, base_dir)
-    return churn.engagement_fact(churn.churn_list(t.subscription_cycles), t.heartbeats, t.title_catalog).drop(
-        "asset_type")
+    periods = churn.churn_list(t.subscription_cycles).join(churn.period_regions(t.subscription_cycles),
+                                                          churn.PERIOD_KEY, "left")
+    fact = churn.engagement_fact(periods, t.heartbeats, t.title_catalog).drop("asset_type")
+    try:
+        latest = spark.read.parquet(target).agg(F.max("local_date")).first()[0]
+    except AnalysisException:
+        latest = None
+    if latest is not None:
+        fact = fact.filter(F.col("local_date") >= F.lit(latest))
+    write_table(fact, target, ["region", "local_date"])
+    return target
+
+
+def engagement_fact_build(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Load the engagement fact (see ``load_engagement``) and return the stored table."""
+    target = load_engagement(spark, base_dir, target or f"{run_folder(spark, 'churn')}/engagement_fact")
+    return spark.read.parquet(target).select(*ENGAGEMENT_COLUMNS)
 
 
 def user_cycle_features(spark: SparkSession, base_dir: str) -> DataFrame:
