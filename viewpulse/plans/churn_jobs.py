@@ -55,7 +55,9 @@ def load_engagement(spark: SparkSession, base_dir: str, target: str) -> str:
         latest = None
     if latest is not None:
         fact = fact.filter(F.col("local_date") >= F.lit(latest))
-    write_table(fact, target, ["region", "local_date"])
+    # Range-partitioned on (region, date, period) so each task writes a few neighbouring
+    # partitions (few files), while one heavy region-day still spreads over several tasks.
+    write_table(fact.repartitionByRange("region", "local_date", "sub_id"), target, ["region", "local_date"])
     return target
 
 
