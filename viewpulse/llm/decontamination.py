@@ -87,7 +87,7 @@ def remove_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10,
                          text_col: str = "text", set_limit: int = SET_LIMIT) -> DataFrame:
     """``docs`` without benchmark passages.
 
-    The words of a hit go, with what stands between them; a document of which
+    The words of a hit go, each with the marks and blanks before it; a document of which
     at least ``drop_share`` of the words are hit goes as a whole.  All other
     texts, null and empty ones too, stay as they are.
     """

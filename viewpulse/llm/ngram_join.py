@@ -33,8 +33,10 @@ from viewpulse.llm.hashing import mix, shingle_set, word_hashes
 from viewpulse.session import run_folder
 from viewpulse.sources.sinks import write_then_read
 
-GROUP_SHINGLES = 4_000_000  # shingles of one block of a candidate group: 32 MB of hashes
+GROUP_SHINGLES = 500_000  # shingles of one block of a candidate group: 4 MB of hashes
 BITMAP_BITS = 2048
+FREQUENT = 100_000  # hashes that travel with the tasks: 800 kB
+WAYS = 16  # to cut a set in segments
 FANOUT = 32
 
 
@@ -48,12 +50,18 @@ def size_bands(upto: int, percent: int) -> list[int]:
     return [*bounds, bounds[-1] * 2]
 
 
-def meeting_keys(hashes: np.ndarray, percent: int, bounds: list[int]) -> np.ndarray:
+def meeting_keys(hashes: np.ndarray, percent: int, bounds: list[int], frequent: np.ndarray) -> np.ndarray:
     """Keys of a sorted shingle set; the sets of any two different linked documents share one.
 
     A set gives keys for its own size band, and for the next lower one if a
     set in there can link with it.  Some segments more than needed are cut:
-    that allows a set to leave out as many empty segments, which say nothing.
+    as long as a set has no more empty segments than these, it shares one that
+    is not empty with each set it links with.  A set with more of them cuts its
+    shingles another way too, until a way does.  Two linked sets both use the
+    first way that does for either.  The first way leaves out ``frequent``
+    shingles (sorted hashes), so a passage that many documents quote brings
+    few of them together; any shingles may be left out, as that only lowers
+    the number of differences.
     """
     n, keys = len(hashes), []
     band = int(np.searchsorted(bounds, n, side="right")) - 1
@@ -64,38 +72,74 @@ def meeting_keys(hashes: np.ndarray, percent: int, bounds: list[int]) -> np.ndar
         differ = (top + top * 100 // percent) * (100 - percent) // (100 + percent)
         if differ == 0:
             continue  # such small sets link only when they are equal
-        spare = 1 + differ // 16
+        spare = 1 + differ // 8
         segments = differ + 1 + spare
-        segment = (hashes >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)
-        cuts = np.searchsorted(segment, np.arange(segments + 1, dtype=np.uint64))
-        sums = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(mix(hashes, 1), dtype=np.uint64)))
-        used = cuts[1:] > cuts[:-1]
-        if segments - np.count_nonzero(used) > spare:
-            used[:] = True
-        place = np.arange(segments, dtype=np.uint64) + np.uint64(at << 32)
-        keys.append(mix((sums[cuts[1:]] - sums[cuts[:-1]])[used] + mix(place[used], 2), 3))
+        for way in range(WAYS):
+            part = hashes if way else hashes[~_among(hashes, frequent)]
+            if way > 1:
+                part = np.sort(mix(hashes, 10 + way))
+            segment = (part >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)
+            cuts = np.searchsorted(segment, np.arange(segments + 1, dtype=np.uint64))
+            sums = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(mix(part, 1), dtype=np.uint64)))
+            used = cuts[1:] > cuts[:-1]
+            done = segments - np.count_nonzero(used) <= spare
+            if way == WAYS - 1 and not done:
+                used[:] = True  # empty segments count as well
+            place = np.arange(segments, dtype=np.uint64) + np.uint64((at * WAYS + way) << 32)
+            keys.append(mix((sums[cuts[1:]] - sums[cuts[:-1]])[used] + mix(place[used], 2), 3))
+            if done:
+                break
     return np.concatenate(keys) if keys else np.zeros(0, dtype=np.uint64)
 
 
-def _sketches(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
+def _among(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which hashes are in the sorted array ``known``."""
+    if not len(known):
+        return np.zeros(len(hashes), dtype=bool)
+    return known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes
+
+
+def _often(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Shingles that more than a few texts of a batch hold, with their number of texts."""
+    for batch in batches:
+        sets = [shingle_set(words, width) for words in word_hashes(batch.column(0))]
+        found, counts = np.unique(np.concatenate(sets or [np.zeros(0, dtype=np.uint64)]), return_counts=True)
+        often = counts > 4 + len(sets) // 1000
+        yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(counts[often])], names=["shingle", "n"])
+
+
+def frequent_shingles(texts: DataFrame, width: int) -> np.ndarray:
+    """Sorted hashes of the most frequent shingles, at most ``FREQUENT``; which ones affects speed, not results."""
+    counts = texts.select("text").mapInArrow(lambda batches: _often(batches, width), "shingle long, n long")
+    rows = counts.groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(FREQUENT).collect()
+    return np.sort(np.array([r["shingle"] for r in rows], dtype=np.int64).view(np.uint64))
+
+
+def _content(hashes: np.ndarray, seed: int) -> np.uint64:
+    return mix(hashes, seed).sum(dtype=np.uint64)
+
+
+def _sketches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = [(len(s), _content(s, 4), _content(s, 5)) for s in (shingle_set(w, width) for w in word_hashes(batch.column(1)))]
+        sizes, low, high = np.array(sets, dtype=np.uint64).reshape(-1, 3).T.copy().view(np.int64)
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), pa.array(low), pa.array(high)],
+                                         names=["doc_id", "n_shingles", "set_a", "set_b"])
+
+
+def _keys(batches: Iterator[pa.RecordBatch], width: int, percent: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
     bounds = size_bands(1, percent)
     for batch in batches:
-        sizes, low, high, keys = [], [], [], []
+        nodes, keys = [], []
         for words in word_hashes(batch.column(1)):
             hashes = shingle_set(words, width)
             if len(hashes) >= bounds[-3]:
                 bounds = size_bands(2 * len(hashes), percent)
-            sizes.append(len(hashes))
-            low.append(mix(hashes, 4).sum(dtype=np.uint64))
-            high.append(mix(hashes, 5).sum(dtype=np.uint64))
-            keys.append(meeting_keys(hashes, percent, bounds))
-        offsets = np.concatenate(([0], np.cumsum([len(k) for k in keys]))).astype(np.int32)
-        flat = np.concatenate(keys) if keys else np.zeros(0, dtype=np.uint64)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(np.array(low, dtype=np.uint64).view(np.int64)),
-             pa.array(np.array(high, dtype=np.uint64).view(np.int64)),
-             pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat.view(np.int64)))],
-            names=["doc_id", "n_shingles", "set_a", "set_b", "keys"])
+            keys.append(meeting_keys(hashes, percent, bounds, frequent))
+            nodes.append(_content(hashes, 4))
+        if keys:
+            nodes = np.repeat(np.array(nodes, dtype=np.uint64), [len(k) for k in keys])
+            yield pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in (np.concatenate(keys), nodes)], names=["key", "set_a"])
 
 
 def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,12 +262,14 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     folder = run_folder(docs.sparkSession, "ngram-join")
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     sketches = write_then_read(texts.mapInArrow(
-        lambda batches: _sketches(batches, width, percent),
-        "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>"), f"{folder}/sketches")
-
+        lambda batches: _sketches(batches, width), "doc_id long, n_shingles long, set_a long, set_b long"), f"{folder}/sketches")
     known = sketches.where("n_shingles > 0 and doc_id is not null")
-    met = (known.select(F.explode("keys").alias("key"), "set_a").repartition("key").sortWithinPartitions("key", "set_a")
-           .mapInArrow(_met, "a long, b long"))
+
+    # Keys are many and short-lived: made again for the shuffle rather than stored.
+    frequent = frequent_shingles(texts, width)
+    met = (texts.where("doc_id is not null").mapInArrow(
+        lambda batches: _keys(batches, width, percent, frequent), "key long, set_a long")
+        .repartition("key").sortWithinPartitions("key", "set_a").mapInArrow(_met, "a long, b long"))
     candidates = connected_components(met, "a", "b").select(
         F.col("node").alias("set_a"), F.col("component").alias("candidates"))
 
@@ -234,7 +280,8 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     placed = members.join(blocks, "candidates").withColumn("block", F.pmod(F.xxhash64("first_id"), "blocks").cast("int"))
     pairs = placed.select("candidates", "block", F.col("first_id").alias("doc_id"),
                           F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    links = (texts.join(pairs, "doc_id")
+    # The ids grow with the corpus, so they are merged with the texts at any size rather than broadcast.
+    links = (texts.join(pairs.hint("merge"), "doc_id")
              .select("candidates", F.least("block", "other").alias("block_a"), F.greatest("block", "other").alias("block_b"),
                      "doc_id", "text")
              .repartition("candidates", "block_a", "block_b").sortWithinPartitions("candidates", "block_a", "block_b")
@@ -254,4 +301,4 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """``docs`` with one document of each component: that with the smallest id.  Rows without an id stay."""
     found = ngram_components(docs, id_col, text_col, width, percent)
     copies = found.where("component_id != doc_id").select(F.col("doc_id").alias(id_col))
-    return docs.join(copies, id_col, "left_anti").select(*docs.columns)
+    return docs.join(copies.hint("merge"), id_col, "left_anti").select(*docs.columns)
