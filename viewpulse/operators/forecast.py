@@ -193,16 +193,6 @@ def day_ratio_profile(pct: DataFrame, labels: DataFrame, days=(1, 4, 7, 31, 90))
         F.count(F.lit(1)).cast("bigint").alias("shows"), F.avg("ratio").alias("mean_ratio"))
 
 
-def forecast_export_rows(pct: DataFrame, forecast: DataFrame) -> DataFrame:
-    """Actual and forecast percent actives stacked for the planning load."""
-    actual = pct.select("show_key", "day", F.lit("actual").alias("kind"), F.col("pct_actives").alias("value"))
-    fc = (forecast.filter(F.col("prediction").isNotNull())
-          .select("show_key", F.col("to_day").alias("day"), F.lit("forecast").alias("kind"),
-                  F.col("prediction").alias("value"))
-          .join(actual.select("show_key", "day"), ["show_key", "day"], "left_anti"))
-    return actual.unionByName(fc).select("show_key", F.col("day").cast("int").alias("day"), "kind", "value")
-
-
 TITLE_TYPE_LABEL_SQL = """
 WITH a AS (
   SELECT CASE WHEN series_id IS NOT NULL THEN series_id || '-S' || CAST(COALESCE(season_number, 1) AS VARCHAR)

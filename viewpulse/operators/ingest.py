@@ -30,13 +30,13 @@ def reject_reason(max_seconds: int = MAX_PLAY_SECONDS):
 
 
 def checked_reports(heartbeats: DataFrame) -> DataFrame:
-    """One row per heartbeat_id with its reject reason (null for good reports)."""
-    return heartbeats.dropDuplicates(["heartbeat_id"]).withColumn("reject_reason", reject_reason())
+    """Reports with their reject reason (null for good ones), repeated ones still in."""
+    return heartbeats.withColumn("reject_reason", reject_reason())
 
 
 def clean_fact(checked: DataFrame, geo: DataFrame) -> DataFrame:
     """Good reports with normalised codes and their territory and region."""
-    good = checked.filter(F.col("reject_reason").isNull()).select(
+    good = checked.filter(F.col("reject_reason").isNull()).dropDuplicates(["heartbeat_id"]).select(
         "heartbeat_id", "user_id", "profile_id", "title_id", "series_id", "request_ts", "ingest_ts",
         "local_date", "play_seconds", norm_code("stream_type").alias("stream_type"),
         norm_code("video_type", upper=False).alias("video_type"), "device",
@@ -46,8 +46,8 @@ def clean_fact(checked: DataFrame, geo: DataFrame) -> DataFrame:
 
 
 def quarantine(checked: DataFrame) -> DataFrame:
-    """Rejected reports as received, with the reason."""
-    return checked.filter(F.col("reject_reason").isNotNull())
+    """Rejected reports as received, each once, with the reason."""
+    return checked.filter(F.col("reject_reason").isNotNull()).dropDuplicates(["heartbeat_id"])
 
 
 HEARTBEAT_INGEST_SQL = """

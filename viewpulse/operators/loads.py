@@ -1,13 +1,13 @@
 """Incremental loads: a resumable monthly backfill, an idempotent period upsert, a file export.
 
 All three write Parquet (or text) tables partitioned so that a rerun
-replaces only what it recomputes (dynamic partition overwrite, set by the
-session), which is what makes a restart safe.
+replaces only what it recomputes, which is what makes a restart safe.
 """
 
 from __future__ import annotations
 
 import datetime
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from pyspark.sql.utils import AnalysisException
 from viewpulse.functions.columns import qualified_play
 from viewpulse.operators.churn import PERIOD_KEY, clean_periods, collapse_extract
 from viewpulse.operators.views import unique_reports
+from viewpulse.sources.sinks import write_table
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
@@ -28,9 +29,8 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
 # -- hours backfill ------------------------------------------------------------------------
 
 def subscribed_views(heartbeats: DataFrame, cycles: DataFrame) -> DataFrame:
-    """Qualified views (each report once) of accounts inside one of their billing periods."""
-    views = unique_reports(heartbeats.filter(qualified_play()).select(
-        "heartbeat_id", "user_id", "title_id", "local_date", "play_seconds"))
+    """Qualified views of accounts inside one of their billing periods; repeated reports are still in."""
+    views = heartbeats.filter(qualified_play()).select("heartbeat_id", "user_id", "title_id", "local_date", "play_seconds")
     periods = cycles.select("user_id", "cycle_start", "cycle_expire").distinct()
     inside = ((views["local_date"] >= periods["cycle_start"])
               & (periods["cycle_expire"].isNull() | (views["local_date"] <= periods["cycle_expire"])))
@@ -38,8 +38,8 @@ def subscribed_views(heartbeats: DataFrame, cycles: DataFrame) -> DataFrame:
 
 
 def hours_by_date_asset(views: DataFrame) -> DataFrame:
-    """Hours and distinct viewers per (local_date, title_id)."""
-    per_user = views.groupBy("local_date", "title_id", "user_id").agg(F.sum("play_seconds").alias("s"))
+    """Hours and distinct viewers per (local_date, title_id), each report counted once."""
+    per_user = unique_reports(views).groupBy("local_date", "title_id", "user_id").agg(F.sum("play_seconds").alias("s"))
     return per_user.groupBy("local_date", "title_id").agg(
         (F.sum("s") / 3600.0).alias("hours"), F.count(F.lit(1)).cast("bigint").alias("viewers"))
 
@@ -57,7 +57,8 @@ def backfill_hours(spark: SparkSession, heartbeats: DataFrame, cycles: DataFrame
                    max_months: int | None = None) -> list:
     """Write hours by date and asset for the dates the target lacks, one month per write.
 
-    Each month is one job writing its dates as partitions; a rerun (after
+    Each month is one job that reads its own dates only and writes them as
+    partitions; a rerun (after
     a stop or a crash) starts again at the first missing date and never
     rewrites a date that is already there.  Returns the months written.
     """
@@ -68,8 +69,9 @@ def backfill_hours(spark: SparkSession, heartbeats: DataFrame, cycles: DataFrame
         months.setdefault(d.replace(day=1), []).append(d)
     done = []
     for month in sorted(months)[:max_months]:
+        # Filtered before repeats are removed, so the dates reach the scan.
         part = views.filter(F.col("local_date").isin(months[month]))
-        hours_by_date_asset(part).write.mode("overwrite").partitionBy("local_date").parquet(target)
+        write_table(hours_by_date_asset(part), target, ["local_date"])
         done.append(month)
     return done
 
@@ -104,14 +106,21 @@ def merge_extract(spark: SparkSession, extract: DataFrame, store: str, staging:
     merged = rows.groupBy(*PERIOD_KEY, "bucket").agg(
         *[F.max(c).alias(c) for c in ("user_id", "provider", "tenure", "sub_number", "cycle_expire", "is_cancel",
                                       "is_voluntary", "free_trial")])
-    merged.write.mode("overwrite").partitionBy("bucket").parquet(staging)
-    fresh = spark.read.parquet(staging)
-    fresh.write.mode("overwrite").partitionBy("bucket").parquet(state_path)
+    write_table(merged, staging)
+    write_table(spark.read.parquet(staging), state_path, ["bucket"])
     clean = clean_periods(spark.read.parquet(staging)).withColumn("bucket", _bucket())
-    clean.write.mode("overwrite").partitionBy("bucket").parquet(clean_path)
+    write_table(clean, clean_path, ["bucket"])
     return clean_path
 
 
+def merge_extracts(spark: SparkSession, extracts: list[DataFrame], store: str) -> DataFrame:
+    """Upsert billing extracts one after another into the store; returns its clean periods."""
+    path = f"{store}/periods"
+    for extract in extracts:
+        path = merge_extract(spark, extract, store, f"{store}/_staging-{uuid.uuid4().hex}")
+    return read_periods(spark, path)
+
+
 def read_periods(spark: SparkSession, clean_path: str) -> DataFrame:
     return spark.read.parquet(clean_path).drop("bucket")
 

@@ -42,19 +42,18 @@ def load_engagement(spark: SparkSession, base_dir: str, target: str) -> str:
     """Write the engagement fact partitioned by (region, local_date).
 
     On a rerun only dates from the latest stored date onward are
-    recomputed, and only their partitions are replaced (dynamic partition
-    overwrite); earlier dates stay as stored.
+    read and recomputed, and only their partitions are replaced; earlier
+    dates stay as stored.
     """
     t = Tables(spark, base_dir)
     periods = churn.churn_list(t.subscription_cycles).join(churn.period_regions(t.subscription_cycles),
                                                           churn.PERIOD_KEY, "left")
-    fact = churn.engagement_fact(periods, t.heartbeats, t.title_catalog).drop("asset_type")
     try:
         latest = spark.read.parquet(target).agg(F.max("local_date")).first()[0]
     except AnalysisException:
         latest = None
-    if latest is not None:
-        fact = fact.filter(F.col("local_date") >= F.lit(latest))
+    reports = t.heartbeats if latest is None else t.heartbeats.filter(F.col("local_date") >= F.lit(latest))
+    fact = churn.engagement_fact(periods, reports, t.title_catalog).drop("asset_type")
     # Range-partitioned on (region, date, period) so each task writes a few neighbouring
     # partitions (few files), while one heavy region-day still spreads over several tasks.
     write_table(fact.repartitionByRange("region", "local_date", "sub_id"), target, ["region", "local_date"])
@@ -73,6 +72,11 @@ def user_cycle_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return churn.period_features(periods, churn.engagement_fact(periods, t.heartbeats, t.title_catalog))
 
 
+def _stored_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Period features written once: hours summed twice may differ in the last digit and miss their own rank."""
+    return write_then_read(user_cycle_features(spark, base_dir), f"{run_folder(spark, 'churn')}/period_features")
+
+
 def stream_60d_before_expiry(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return churn.views_before_expiry(churn.churn_list(t.subscription_cycles), t.heartbeats)
@@ -87,7 +91,7 @@ def churn_bins(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def decile_grid(spark: SparkSession, base_dir: str) -> DataFrame:
-    return churn.decile_grid(user_cycle_features(spark, base_dir))
+    return churn.decile_grid(_stored_features(spark, base_dir))
 
 
 def weeks_vs_titles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -100,7 +104,7 @@ def treat_flag(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quantile_bins(spark: SparkSession, base_dir: str) -> DataFrame:
-    return churn.quantile_bins(user_cycle_features(spark, base_dir))
+    return churn.quantile_bins(_stored_features(spark, base_dir))
 
 
 def corr_features_by_tier(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Writers for job outputs.
 
-Outputs are Parquet folders.  Partitioned outputs use dynamic partition
-overwrite (set by the session), so re-running a job for some dates replaces
-only those dates' folders and leaves the rest of the table in place.
+Outputs are Parquet folders.  Partitioned outputs replace only the partitions
+that the new rows fall in.  The mode is set on each write, so it holds in any
+session, whatever its own default.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     """Write ``df`` as Parquet at ``path``, optionally partitioned; returns the path."""
     writer = df.write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
     return path
 
