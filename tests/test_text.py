@@ -42,8 +42,8 @@ def test_unit_vectors_have_length_one(spark, small_dir):
 
 def test_blocked_search_equals_single_block(spark, small_dir):
     kept = vectors.kept_vectors(text_jobs.Tables(spark, small_dir).embeddings).cache()
-    one = sorted(map(tuple, vectors.top_k_similar(kept, block_rows=10**9).collect()))
-    many = sorted(map(tuple, vectors.top_k_similar(kept, block_rows=37).collect()))
+    one = sorted(map(tuple, vectors.top_k_similar(kept).collect()))
+    many = sorted(map(tuple, vectors.top_k_similar(kept, block_bytes=20_000).collect()))
     assert [r[:3] for r in one] == [r[:3] for r in many]
 
 

@@ -1,18 +1,16 @@
 """Causal estimates of viewing on cancellation: a two-model (T-learner) effect and per-step effects.
 
 Both use pre-period attributes as confounders (tenure, subscription
-number, provider and product).  Models are MLlib fits over the period
-rows; the per-step loop runs once per step of titles viewed (a bounded
-count), each step a distributed fit on the periods at that step.
+number, provider and product).  The two-model effect uses MLlib fits
+over the period rows; the per-step effects come from one aggregation.
 """
 
 from __future__ import annotations
 
-import math
+from itertools import combinations_with_replacement
 
+import numpy as np
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,21 +19,21 @@ from viewpulse.models.common import feature_pipeline
 
 CONFOUNDERS_CAT = ["provider", "sku"]
 CONFOUNDERS_NUM = ["tenure", "sub_number"]
-# Base churn the per-step effects are accumulated from.
-BASE_CHURN = 0.0525
-MAX_STEP = 10
+# Periods that a level of new titles viewed must hold to be compared with the next.
+LEAST_PERIODS = 30
 
 
 def period_table(features: DataFrame, periods: DataFrame, skus: DataFrame) -> DataFrame:
-    """Periods with outcome, titles viewed and confounders."""
+    """Periods with outcome, titles and new titles viewed, and confounders.
+
+    ``features`` are the period features with ``new_titles``, null for none.
+    """
     keys = ["sub_id", "cycle_start"]
-    return (features.select(*keys, "titles_viewed", "is_cancel")
-            .join(periods.select(*keys, "provider", "sub_number"), keys)
-            .join(features.select(*keys, "tenure"), keys)
-            .join(skus, keys)
+    return (features.join(periods.select(*keys, "provider", "sub_number"), keys).join(skus, keys)
             .select(*keys, "sku", "provider", F.col("tenure").cast("double").alias("tenure"),
                     F.col("sub_number").cast("double").alias("sub_number"),
                     F.col("titles_viewed").cast("double").alias("titles_viewed"),
+                    F.coalesce("new_titles", F.lit(0)).cast("bigint").alias("new_titles"),
                     F.col("is_cancel").cast("double").alias("label")))
 
 
@@ -76,49 +74,71 @@ def tlearner_ate(rows: DataFrame) -> DataFrame:
     return per_sku.unionByName(overall)
 
 
-def _logit() -> Pipeline:
-    stages = feature_pipeline(CONFOUNDERS_CAT, CONFOUNDERS_NUM)
-    stages.append(LogisticRegression(featuresCol="features", labelCol="y", regParam=0.0, maxIter=50))
-    return Pipeline(stages=stages)
+def title_levels(counts: list[tuple[int, int]], least: int) -> list[int]:
+    """Lower bounds of levels of a title count, each with at least ``least`` periods.
 
-
-def churn_steps(rows: DataFrame, max_step: int = MAX_STEP, base: float = BASE_CHURN) -> DataFrame:
-    """Effect of one more title viewed on cancel probability at each step, accumulated into a curve.
-
-    For step i the periods with i or i + 1 titles are kept; treatment t is
-    1 for i + 1.  Treatment and outcome are each residualised on the
-    confounders with a logistic model, and the effect is the OLS slope of
-    the outcome residual on the treatment residual (with its standard
-    error).  churn(i + 1) = churn(i) + effect, starting from ``base``.
+    ``counts`` holds (titles, periods).  A rest that is too small joins the last level.
+    """
+    bounds, held = [], least
+    for titles, periods in sorted(counts):
+        if held >= least:
+            bounds.append(titles)
+            held = 0
+        held += periods
+    return bounds[:-1] if held < least and len(bounds) > 1 else bounds
+
+
+def _moments(cell, treated: bool, groups: list[list], pairs: list[tuple[int, int]]) -> np.ndarray:
+    """Sums of products of (1, treated, group flags, numbers, outcome) over the periods of one cell."""
+    flags = [float(cell[c] == v) for c, values in zip(CONFOUNDERS_CAT, groups) for v in values]
+    fixed, sums = np.array([1.0, float(treated), *flags]), np.array(cell["sums"])
+    products = np.zeros((len(sums), len(sums)))
+    for (i, j), total in zip(pairs, cell["products"]):
+        products[i, j] = products[j, i] = total
+    return np.block([[cell["n"] * np.outer(fixed, fixed), np.outer(fixed, sums)], [np.outer(sums, fixed), products]])
+
+
+def _treatment_effect(moments: np.ndarray) -> tuple[float | None, float | None]:
+    """Least-squares coefficient of the treatment and its standard error; None where confounders explain it fully."""
+    scale = np.sqrt(np.diag(moments)[:-1])
+    scale[scale == 0] = 1.0
+    gram, target = moments[:-1, :-1] / np.outer(scale, scale), moments[:-1, -1] / scale
+    inverse = np.linalg.pinv(gram, rcond=1e-10, hermitian=True)
+    fitted = inverse @ gram
+    if abs(fitted[1, 1] - 1) > 1e-6:
+        return None, None
+    weights = inverse @ target
+    spare = max(moments[0, 0] - round(np.trace(fitted)), 1)
+    variance = max(moments[-1, -1] - weights @ target, 0.0) / spare
+    return float(weights[1] / scale[1]), float(np.sqrt(variance * inverse[1, 1]) / scale[1])
+
+
+def churn_steps(rows: DataFrame, least: int = LEAST_PERIODS) -> DataFrame:
+    """Effect of more new titles viewed on cancel probability, step by step, accumulated into a curve.
+
+    Periods are put into levels of new titles viewed: one level per count,
+    wider where fewer than ``least`` periods have a count, so every period
+    takes part.  Each step compares two neighbouring levels by least squares
+    with the confounders held fixed.  The curve starts from the cancel rate of
+    the lowest level.  One aggregation gives the sums that all steps need: a
+    row per level, provider and product.
     """
-    rows = rows.cache()
-    results = []
-    for i in range(max_step):
-        step = rows.filter(F.col("titles_viewed").isin(float(i), float(i + 1))).withColumn(
-            "t", (F.col("titles_viewed") == float(i + 1)).cast("double")).cache()
-        stats = step.agg(F.count(F.lit(1)).alias("n"), F.sum("t").alias("nt")).first()
-        if stats["n"] < 10 or stats["nt"] in (0, stats["n"]):
-            results.append((i, int(stats["n"]), None, None))
-            continue
-        fitted = vector_to_array(F.col("probability"))[1]
-        as_t, as_y = step.withColumn("y", F.col("t")), step.withColumn("y", F.col("label"))
-        e_t = _logit().fit(as_t).transform(as_t).select("sub_id", "cycle_start", (F.col("t") - fitted).alias("rt"))
-        e_y = _logit().fit(as_y).transform(as_y).select("sub_id", "cycle_start",
-                                                        (F.col("label") - fitted).alias("ry"))
-        res = e_t.join(e_y, ["sub_id", "cycle_start"])
-        fit = res.agg(F.regr_slope("ry", "rt").alias("slope"), F.regr_intercept("ry", "rt").alias("icpt"),
-                      F.regr_sxx("ry", "rt").alias("sxx"), F.regr_count("ry", "rt").alias("n")).first()
-        if fit["slope"] is None or not fit["sxx"]:
-            results.append((i, int(stats["n"]), None, None))
-            continue
-        sse = res.agg(F.sum(F.pow(F.col("ry") - F.lit(fit["icpt"]) - F.lit(fit["slope"]) * F.col("rt"), 2))).first()[0]
-        se = math.sqrt(sse / max(fit["n"] - 2, 1) / fit["sxx"])
-        results.append((i, int(stats["n"]), float(fit["slope"]), se))
-    churn = base
+    counts = [(r.new_titles, r["count"]) for r in rows.groupBy("new_titles").count().collect()]
+    bounds = title_levels(counts, least)
+    level = F.size(F.filter(F.array(*map(F.lit, bounds)), lambda b: b <= F.col("new_titles"))) - 1
+    numbers = [*[F.coalesce(F.col(c), F.lit(0.0)) for c in CONFOUNDERS_NUM], F.col("label")]
+    pairs = list(combinations_with_replacement(range(len(numbers)), 2))
+    cells = [] if not bounds else rows.groupBy(level.alias("level"), *CONFOUNDERS_CAT).agg(
+        F.count(F.lit(1)).alias("n"), F.array(*[F.sum(c) for c in numbers]).alias("sums"),
+        F.array(*[F.sum(numbers[i] * numbers[j]) for i, j in pairs]).alias("products")).collect()
+    groups = [sorted({c[name] for c in cells}, key=lambda v: (v is None, v))[1:] for name in CONFOUNDERS_CAT]
+    by_level = [[c for c in cells if c["level"] == i] for i in range(len(bounds))]
     out = []
-    for i, n, effect, se in results:
-        if effect is not None:
-            churn += effect
-        out.append((i, n, effect, se, churn))
+    churn = sum(c["sums"][-1] for c in by_level[0]) / sum(c["n"] for c in by_level[0]) if cells else 0.0
+    for i, (lower, upper) in enumerate(zip(by_level, by_level[1:])):
+        moments = sum(_moments(c, treated, groups, pairs) for side, treated in ((lower, False), (upper, True)) for c in side)
+        effect, error = _treatment_effect(moments)
+        churn += effect or 0.0
+        out.append((i, bounds[i], bounds[i + 1], int(moments[0, 0]), effect, error, churn))
     return rows.sparkSession.createDataFrame(
-        out, "step int, periods bigint, effect double, std_error double, churn double")
+        out, "step int, from_titles bigint, to_titles bigint, periods bigint, effect double, std_error double, churn double")

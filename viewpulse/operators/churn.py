@@ -17,6 +17,7 @@ from viewpulse.functions.columns import qualified_play
 from viewpulse.operators.ranks import interpolated_quantiles, ranked_histogram, value_histogram
 
 PERIOD_KEY = ["sub_id", "cycle_start"]
+MICROS_PER_HOUR = 3.6e9
 HOUR_BIN_EDGES = (0.0, 1.0, 2.0, 5.0, 10.0, 20.0, 50.0, 100.0)
 SKUS = ("ad_monthly", "adfree_monthly", "adfree_annual", "ultimate_monthly")
 PROVIDERS = ("web", "apple", "google", "roku", "amazon", "partner_telco")
@@ -109,21 +110,22 @@ def period_features(periods: DataFrame, engagement: DataFrame) -> DataFrame:
 
     Distinct counts are taken in layers (period x asset, then period) rather
     than as several DISTINCT aggregates at once, which Spark would run by
-    copying every row once per distinct column.
+    copying every row once per distinct column.  Hours are summed as whole
+    microseconds: such sums are the same in any order, so periods with equal
+    viewing tie exactly when they are ranked or binned.
     """
     cat = F.col("content_category")
     per_title = engagement.groupBy(*PERIOD_KEY, "title_id").agg(
         F.max("series_id").alias("series_id"), F.max(cat).alias("cat"), F.max("asset_type").alias("asset_type"),
-        F.sum("hours").alias("hours"))
+        F.sum(F.round(F.col("hours") * MICROS_PER_HOUR).cast("bigint")).alias("micros"))
     by_title = per_title.groupBy(*PERIOD_KEY).agg(
         F.count(F.lit(1)).alias("titles_viewed"),
         F.count_distinct("series_id").alias("series_viewed"),
         F.sum((F.col("cat") == "movies").cast("int")).alias("movies_viewed"),
         F.sum((F.col("asset_type") == "event").cast("int")).alias("live_titles"),
-        F.sum("hours").alias("hours_total"),
-        F.sum(F.when(F.col("cat") == "series", F.col("hours")).otherwise(0.0)).alias("hours_series"),
-        F.sum(F.when(F.col("cat") == "movies", F.col("hours")).otherwise(0.0)).alias("hours_movies"),
-        F.sum(F.when(F.col("cat") == "sports", F.col("hours")).otherwise(0.0)).alias("hours_sports"))
+        F.sum("micros").alias("hours_total"),
+        *[F.sum(F.when(F.col("cat") == c, F.col("micros")).otherwise(0)).alias(f"hours_{c}")
+          for c in ("series", "movies", "sports")])
     weeks = (engagement.select(*PERIOD_KEY, F.expr("extract(YEAROFWEEK FROM local_date)").alias("y"),
                                F.weekofyear("local_date").alias("w"))
              .distinct().groupBy(*PERIOD_KEY).agg(F.count(F.lit(1)).alias("weeks_viewed")))
@@ -134,10 +136,17 @@ def period_features(periods: DataFrame, engagement: DataFrame) -> DataFrame:
     return out.select(
         *PERIOD_KEY, "tenure",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
-        *[F.coalesce(F.col(c), F.lit(0.0)).cast("double").alias(c) for c in hours],
+        *[(F.coalesce(F.col(c), F.lit(0)) / MICROS_PER_HOUR).alias(c) for c in hours],
         "is_cancel", "is_voluntary")
 
 
+def new_titles_viewed(engagement: DataFrame, catalog: DataFrame, library_days: int = 365) -> DataFrame:
+    """Per period with any: titles viewed less than ``library_days`` after they first aired (no air date counts as new)."""
+    aired = engagement.join(F.broadcast(catalog.select("title_id", "air_date")), "title_id")
+    age = F.coalesce(F.datediff("local_date", "air_date"), F.lit(0))
+    return aired.filter(age < library_days).groupBy(*PERIOD_KEY).agg(F.count_distinct("title_id").alias("new_titles"))
+
+
 def views_before_expiry(periods: DataFrame, heartbeats: DataFrame, days: int = 60) -> DataFrame:
     """Hours per period and asset in the ``days`` before expiry; one null row if none."""
     views = account_views(heartbeats)

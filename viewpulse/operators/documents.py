@@ -148,18 +148,24 @@ def rerank_candidates(items: DataFrame, documents: DataFrame, candidates: int =
     docs = documents.select(F.col("doc_id").alias("id"), word_set(F.col("text")).alias("ws"))
     qs = items.select(F.col("item_id").alias("id"), word_set(F.col("text")).alias("ws"))
     n_docs = docs.count()
-    blocks = max(1, math.ceil(n_docs / block_rows))
-    every = F.explode(F.array(*[F.lit(i) for i in range(blocks)]))
-    doc_rows = docs.select("id", hashed(F.col("ws")).alias("words"),
-                           F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("blk"), F.lit("d").alias("role"))
-    item_rows = qs.select("id", hashed(F.col("ws")).alias("words"), every.alias("blk"), F.lit("q").alias("role"))
-    per_block = doc_rows.unionByName(item_rows).groupBy("blk").applyInPandas(
+    doc_blocks, item_blocks = (max(1, math.ceil(n / block_rows)) for n in (n_docs, qs.count()))
+
+    def own(blocks: int) -> Column:
+        return F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
+
+    def every(blocks: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    words = hashed(F.col("ws")).alias("words")
+    doc_rows = docs.select("id", words, own(doc_blocks).alias("doc_block"), every(item_blocks).alias("item_block"), F.lit("d").alias("role"))
+    item_rows = qs.select("id", words, every(doc_blocks).alias("doc_block"), own(item_blocks).alias("item_block"), F.lit("q").alias("role"))
+    per_block = doc_rows.unionByName(item_rows).groupBy("doc_block", "item_block").applyInPandas(
         _block_candidates(candidates), "item_id bigint, doc_id bigint, shared bigint")
     first = Window.partitionBy("item_id").orderBy(F.desc("shared"), "doc_id")
     kept = per_block.withColumn("r1", F.row_number().over(first)).filter(F.col("r1") <= candidates)
     sizes_d = docs.select(F.col("id").alias("doc_id"), F.size("ws").alias("nd"))
     sizes_q = qs.select(F.col("id").alias("item_id"), F.size("ws").alias("nq"))
-    scored = (kept.join(sizes_d, "doc_id").join(F.broadcast(sizes_q), "item_id")
+    scored = (kept.join(sizes_d, "doc_id").join(sizes_q, "item_id")
               .withColumn("jaccard", F.col("shared") / (F.col("nd") + F.col("nq") - F.col("shared"))))
     second = Window.partitionBy("item_id").orderBy(F.desc("jaccard"), "doc_id")
     return (scored.withColumn("rank", F.row_number().over(second).cast("int")).filter(F.col("rank") <= top)

@@ -288,16 +288,25 @@ def kpi_curves(pct: DataFrame, forecast: DataFrame, labels: DataFrame) -> DataFr
     """One KPI curve per show and day from three sources, labelled by phase.
 
     actual: observed percent actives; post_launch: the decay forecast of a
-    young show; pre_launch: the median curve of shows of the same type and
-    category (the prior before any viewing).  ``is_latest`` marks, per show
+    young show; pre_launch: the mean of what shows of the same type and
+    category had reached by that day, as far as it was observed before the
+    show's own launch.  ``is_latest`` marks, per show
     and day, the most informed value: actual, else post-launch, else
     pre-launch.  All groups are per show or per (type, category, day).
     """
     typed = pct.join(F.broadcast(labels.select("show_key", "originals_type", "content_category")), "show_key")
-    prior = typed.groupBy("originals_type", "content_category", "day").agg(
-        F.median("pct_actives").alias("value"))
-    shows = typed.select("show_key", "originals_type", "content_category").distinct()
-    pre = (shows.join(prior, ["originals_type", "content_category"])
+    # Observations by their date and questions by the launch date, on one time line: no show meets another in a join.
+    kind = ["originals_type", "content_category", "day"]
+    epoch = F.to_date(F.lit("1970-01-01"))
+    seen = typed.select(*kind, F.datediff(F.date_add("launch_date", F.col("day")), epoch).alias("at"), "pct_actives",
+                        F.lit(None).cast("string").alias("show_key"))
+    last_day = typed.groupBy("originals_type", "content_category").agg(F.max("day").alias("last_day"))
+    asked = (typed.select("show_key", "launch_date", "originals_type", "content_category").distinct()
+             .join(last_day, ["originals_type", "content_category"])
+             .withColumn("day", F.explode(F.sequence(F.lit(0), "last_day")))
+             .select(*kind, F.datediff("launch_date", epoch).alias("at"), F.lit(None).cast("double").alias("pct_actives"), "show_key"))
+    before = Window.partitionBy(*kind).orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    pre = (seen.unionByName(asked).withColumn("value", F.avg("pct_actives").over(before)).filter(F.col("show_key").isNotNull())
            .select("show_key", F.col("day").cast("int").alias("day"), F.lit("pre_launch").alias("phase"), "value"))
     actual = pct.select("show_key", F.col("day").cast("int").alias("day"), F.lit("actual").alias("phase"),
                         F.col("pct_actives").alias("value"))

@@ -1,7 +1,7 @@
-"""Incremental loads: a resumable monthly backfill, an idempotent period upsert, a file export.
+"""Incremental loads: a resumable monthly backfill, the active base, an idempotent period upsert, a file export.
 
-All three write Parquet (or text) tables partitioned so that a rerun
-replaces only what it recomputes, which is what makes a restart safe.
+A rerun adds or replaces only what is missing or recomputed, which is what
+makes a restart safe.
 """
 
 from __future__ import annotations
@@ -11,19 +11,12 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from viewpulse.functions.columns import qualified_play
 from viewpulse.operators.churn import PERIOD_KEY, clean_periods, collapse_extract
+from viewpulse.operators.reach import missing_active_cells
 from viewpulse.operators.views import unique_reports
-from viewpulse.sources.sinks import write_table
-
-
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+from viewpulse.sources.sinks import append_table, read_if_stored, write_table
 
 
 # -- hours backfill ------------------------------------------------------------------------
@@ -46,7 +39,7 @@ def hours_by_date_asset(views: DataFrame) -> DataFrame:
 
 def missing_dates(spark: SparkSession, views: DataFrame, target: str) -> list:
     """Dates with views that the target table does not hold yet, in order."""
-    have = _read(spark, target)
+    have = read_if_stored(spark, target)
     wanted = views.select("local_date").distinct()
     if have is not None:
         wanted = wanted.join(have.select("local_date").distinct(), "local_date", "left_anti")
@@ -76,6 +69,24 @@ def backfill_hours(spark: SparkSession, heartbeats: DataFrame, cycles: DataFrame
     return done
 
 
+# -- active base ---------------------------------------------------------------------------
+
+ACTIVE_BASE_SCHEMA = "start_date date, day int, new_users bigint, cumulative_users bigint"
+
+
+def extend_active_base(heartbeats: DataFrame, store: str) -> DataFrame:
+    """Append the cells that the active base at ``store`` lacks; returns the whole stored base.
+
+    Equals a full computation as long as later loads bring later dates only.
+    """
+    spark = heartbeats.sparkSession
+    stored = read_if_stored(spark, store)
+    if stored is None:
+        stored = spark.createDataFrame([], ACTIVE_BASE_SCHEMA)
+    append_table(missing_active_cells(heartbeats, stored), store)
+    return spark.read.schema(ACTIVE_BASE_SCHEMA).parquet(store)
+
+
 # -- period upsert -------------------------------------------------------------------------
 
 STORE_BUCKETS = 64
@@ -99,7 +110,7 @@ def merge_extract(spark: SparkSession, extract: DataFrame, store: str, staging:
     state_path, clean_path = f"{store}/state", f"{store}/periods"
     incoming = collapse_extract(extract).withColumn("bucket", _bucket())
     touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
-    old = _read(spark, state_path)
+    old = read_if_stored(spark, state_path)
     rows = incoming
     if old is not None:
         rows = rows.unionByName(old.filter(F.col("bucket").isin(touched)))

@@ -93,17 +93,19 @@ def first_active_windows(user_days: DataFrame, max_day: int, starts: DataFrame,
 
     An account-day t with previous active day p is the first active day of
     windows starting in (p, t] and no earlier than t - max_day, so each
-    account-day expands into at most max_day + 1 start dates.
+    account-day belongs to at most max_day + 1 start dates.  Account-days are
+    counted by (p, t) first, so only that small table is expanded.
     """
     by_user = Window.partitionBy("user_id").orderBy("local_date")
     prev = F.lag("local_date").over(by_user)
     earliest = F.date_sub(F.col("local_date"), max_day)
     first_start = F.when(prev.isNull(), earliest).otherwise(F.greatest(F.date_add(prev, 1), earliest))
-    expanded = (user_days.select("user_id", "local_date", first_start.alias("lo"))
-                .select("local_date", F.explode(F.sequence("lo", "local_date")).alias("start_date"))
-                .join(F.broadcast(starts.select("start_date")), "start_date", "left_semi")
-                .select("start_date", F.datediff("local_date", "start_date").alias("day")))
-    counts = expanded.groupBy("start_date", "day").agg(F.count(F.lit(1)).alias("new_users"))
+    spans = (user_days.select("local_date", first_start.alias("lo"))
+             .groupBy("lo", "local_date").agg(F.count(F.lit(1)).alias("accounts")))
+    expanded = (spans.select("local_date", "accounts", F.explode(F.sequence("lo", "local_date")).alias("start_date"))
+                .join(F.broadcast(starts.select("start_date")), "start_date", "left_semi"))
+    counts = expanded.groupBy("start_date", F.datediff("local_date", "start_date").alias("day")).agg(
+        F.sum("accounts").alias("new_users"))
     grid = (starts.select("start_date")
             .filter(F.col("start_date") <= F.lit(last_date))
             .select("start_date", F.explode(F.sequence(
@@ -118,7 +120,7 @@ def first_active_windows(user_days: DataFrame, max_day: int, starts: DataFrame,
 def calendar(spark, first_date, last_date, name: str = "start_date") -> DataFrame:
     """One row per date from ``first_date`` to ``last_date``."""
     return spark.range(1).select(
-        F.explode(F.sequence(F.lit(first_date), F.lit(last_date))).alias(name))
+        F.explode(F.sequence(F.lit(first_date).cast("date"), F.lit(last_date).cast("date"))).alias(name))
 
 
 def active_base_cumulative(heartbeats: DataFrame, max_day: int = 28) -> DataFrame:
@@ -129,6 +131,26 @@ def active_base_cumulative(heartbeats: DataFrame, max_day: int = 28) -> DataFram
     return first_active_windows(days, max_day, starts, hi)
 
 
+def missing_active_cells(heartbeats: DataFrame, stored: DataFrame, max_day: int = 28) -> DataFrame:
+    """The cells (start_date, day) of ``active_base_cumulative`` that ``stored`` lacks.
+
+    These are all days of new start dates and the later days of start dates
+    whose window was still open.  Only reports from the earliest such start
+    date on are read.
+    """
+    lo, hi = date_bounds(heartbeats)
+    have = stored.groupBy("start_date").agg(F.count(F.lit(1)).alias("have"))
+    due = F.least(F.lit(max_day), F.datediff(F.lit(hi).cast("date"), "start_date")) + 1
+    starts = (calendar(heartbeats.sparkSession, lo, hi).join(have, "start_date", "left")
+              .filter(F.coalesce("have", F.lit(0)) < due).select("start_date"))
+    first = starts.agg(F.min("start_date")).first()[0]
+    if first is None:
+        return stored.limit(0)
+    recent = active_user_days(heartbeats.filter(F.col("local_date") >= F.lit(first)))
+    return first_active_windows(recent, max_day, starts, hi).join(
+        stored.select("start_date", "day"), ["start_date", "day"], "left_anti").select(*stored.columns)
+
+
 def show_launch_dates(catalog: DataFrame, windows: DataFrame) -> DataFrame:
     """Launch date per show: its earliest offer start, raised to the platform launch."""
     assets = catalog_assets(catalog).select("title_id", "show_key")

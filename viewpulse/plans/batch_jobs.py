@@ -59,7 +59,9 @@ def kpi_union(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _segment_features(t: Tables) -> DataFrame:
     periods = churn.churn_list(t.subscription_cycles)
-    features = churn.period_features(periods, churn.engagement_fact(periods, t.heartbeats, t.title_catalog))
+    engagement = churn.engagement_fact(periods, t.heartbeats, t.title_catalog)
+    features = churn.period_features(periods, engagement).join(
+        churn.new_titles_viewed(engagement, t.title_catalog), churn.PERIOD_KEY, "left")
     segments = default_profile_segment(t.profiles).select("user_id", "segment")
     return (features.join(periods.select(*churn.PERIOD_KEY, "user_id"), churn.PERIOD_KEY)
             .join(segments, "user_id", "left")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewpulse.operators import forecast, intervals, reach, views
+from viewpulse.operators import forecast, intervals, loads, reach, views
 from viewpulse.session import run_folder
 from viewpulse.sources.sinks import write_then_read
 from viewpulse.sources.tables import Tables
@@ -38,8 +38,10 @@ def user_days_build(spark: SparkSession, base_dir: str, out_dir: str | None = No
                            out_dir or f"{run_folder(spark, 'reach')}/user_days", ["local_date"])
 
 
-def active_base_cumulative(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reach.active_base_cumulative(Tables(spark, base_dir).heartbeats)
+def active_base_cumulative(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """The stored active base, brought up to date with the reports."""
+    return loads.extend_active_base(Tables(spark, base_dir).heartbeats,
+                                    store or f"{run_folder(spark, 'reach')}/active_base")
 
 
 def pct_actives_daily(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -7,7 +7,8 @@ session, whatever its own default.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
@@ -25,6 +26,14 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     return write_table(df, path, partition_by, mode="append")
 
 
+def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None before its first load."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 def write_then_read(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as the job's table at ``path`` and return the stored table (same columns and types).
 
