@@ -98,12 +98,11 @@ def norm_name(c: Column | str) -> Column:
     return F.regexp_replace(F.lower(F.trim(c)), r"\s+", " ")
 
 
-def search_key(c: Column | str, words: int = 3) -> Column:
-    """Matching key of a title name across sources.
+def match_words(c: Column | str) -> Column:
+    """Words of a title name as matched across sources.
 
     Lower case; a trailing ', the' dropped; season marks (' s2', 'season 2')
-    and bracketed text removed; anything but letters and digits becomes a
-    blank; blanks collapsed; the first ``words`` words kept.
+    and bracketed text removed; anything but letters and digits separates words.
     """
     c = F.col(c) if isinstance(c, str) else c
     t = F.lower(F.trim(c))
@@ -112,5 +111,9 @@ def search_key(c: Column | str, words: int = 3) -> Column:
     t = F.regexp_replace(t, r"season\s*\d+", " ")
     t = F.regexp_replace(t, r"\([^)]*\)|\[[^\]]*\]", " ")
     t = F.regexp_replace(t, r"[^\p{L}\p{N}]+", " ")
-    t = F.trim(F.regexp_replace(t, r"\s+", " "))
-    return F.array_join(F.slice(F.split(t, " "), 1, words), " ")
+    return F.split(F.trim(F.regexp_replace(t, r"\s+", " ")), " ")
+
+
+def search_key(c: Column | str, words: int = 3) -> Column:
+    """Matching key of a title name across sources: its first ``words`` words."""
+    return F.array_join(F.slice(match_words(c), 1, words), " ")

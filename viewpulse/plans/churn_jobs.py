@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from viewpulse.operators import churn, ingest
+from viewpulse.operators import backtests, churn, curve_forms, ingest, value
+from viewpulse.operators.reach import date_bounds
 from viewpulse.session import run_folder
 from viewpulse.sources.sinks import write_table, write_then_read
 from viewpulse.sources.tables import Tables
@@ -121,3 +122,23 @@ def model_feature_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sample_balanced(spark: SparkSession, base_dir: str, n: int = 1_000_000, seed: int = 42) -> DataFrame:
     return churn.sample_balanced(churn.churn_list(Tables(spark, base_dir).subscription_cycles), n, seed)
+
+
+def churn_curve_forms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well a Hill curve, a hyperbola and an exponential fit churn by titles viewed."""
+    return curve_forms.churn_curve_forms(curve_forms.churn_points(user_cycle_features(spark, base_dir)))
+
+
+def value_churn_backtest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Monthly value of the slate against churn; the value of each show and day and the labelled months are stored."""
+    t = Tables(spark, base_dir)
+    out_dir = out_dir or run_folder(spark, "value-backtest")
+    hours = write_then_read(value.hours_by_title_day(t.heartbeats, t.title_catalog, t.offering_windows, t.subscription_cycles),
+                            f"{out_dir}/hours_by_day")
+    days = write_then_read(backtests.show_day_values(hours, value.evergreen_titles(hours)), f"{out_dir}/show_days")
+    months = write_then_read(backtests.label_months(days, *date_bounds(t.heartbeats)), f"{out_dir}/months")
+    return backtests.value_churn_backtest(months, churn.churn_list(t.subscription_cycles))
+
+
+VALUE_CHURN_BACKTEST_SQL = backtests.VALUE_CHURN_BACKTEST_SQL.format(
+    hours=value.HOURS_BY_TITLE_DAY_SQL, evergreen=value.EVERGREEN_TITLES_SQL, periods=churn.CHURN_LIST_SQL)
