@@ -21,6 +21,16 @@ COMPARABLES = 5
 PIECE = 3
 
 
+def first_offers(catalog: DataFrame, windows: DataFrame) -> DataFrame:
+    """Launch date and territory of each show's earliest offer, promos included; shows without offers are absent."""
+    offers = windows.filter(F.col("start_utc").isNotNull()).groupBy("title_id").agg(
+        F.min(F.struct("start_utc", F.col("territory").isNull().alias("unknown"), "territory")).alias("first"))
+    return (catalog_assets(catalog, include_promos=True).select("title_id", "show_key").join(offers, "title_id")
+            .groupBy("show_key").agg(F.min("first").alias("first"))
+            .select("show_key", clamp_launch("first.start_utc").alias("launch_date"),
+                    F.col("first.territory").alias("launch_territory")))
+
+
 def launch_calendar(catalog: DataFrame, windows: DataFrame, heartbeats: DataFrame) -> DataFrame:
     """Per show: launch date and territory of its earliest offer, and the date of its first view.
 
@@ -29,14 +39,8 @@ def launch_calendar(catalog: DataFrame, windows: DataFrame, heartbeats: DataFram
     the first view without views.
     """
     shows = catalog_assets(catalog).filter(F.col("show_key").isNotNull()).select("show_key").distinct()
-    offers = windows.filter(F.col("start_utc").isNotNull()).groupBy("title_id").agg(
-        F.min(F.struct("start_utc", F.col("territory").isNull().alias("unknown"), "territory")).alias("first"))
-    launches = (catalog_assets(catalog, include_promos=True).select("title_id", "show_key").join(offers, "title_id")
-                .groupBy("show_key").agg(F.min("first").alias("first"))
-                .select("show_key", clamp_launch("first.start_utc").alias("launch_date"),
-                        F.col("first.territory").alias("launch_territory")))
     views = qualified_reports(heartbeats, catalog).groupBy("show_key").agg(F.min("local_date").alias("first_view_date"))
-    return shows.join(launches, "show_key", "left").join(views, "show_key", "left")
+    return shows.join(first_offers(catalog, windows), "show_key", "left").join(views, "show_key", "left")
 
 
 def title_match_candidates(releases: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -12,8 +12,9 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewpulse.models import causal, shows
+from viewpulse.models import causal, shows, slate
 from viewpulse.operators import churn, curves, forecast, loads, reach, titles, value
+from viewpulse.operators.comparisons import first_offers
 from viewpulse.operators.intervals import default_profile_segment
 from viewpulse.session import run_folder
 from viewpulse.sources.sinks import write_table
@@ -94,9 +95,11 @@ def slate_value_job(spark: SparkSession, base_dir: str, out_dir: str | None = No
 
     Stage one scores how likely each show is to draw meaningful viewing;
     shows labelled or scored insignificant are left out of the slate.
-    Stage two is the additive model of first-28-day viewers, saved for the
-    planning views.  The slate spreads each remaining show's value over
-    its first 60 days and sums it by month.
+    Stage two predicts the first-60-day hours of shows that have not been
+    seen that long, coming ones included, at the latest number of
+    subscribers.  The slate spreads each remaining show's value over its
+    first 60 days and sums it by month.  The additive model of first-28-day
+    viewers is saved for the planning views.
     """
     t = Tables(spark, base_dir)
     out_dir = out_dir or run_folder(spark, "slate-value")
@@ -113,8 +116,30 @@ def slate_value_job(spark: SparkSession, base_dir: str, out_dir: str | None = No
     write_table(shows.title_hours_gam(features, viewers), f"{out_dir}/first_views_model")
     significant = scores.filter(F.coalesce(F.col("label") == 1, F.col("prob") >= 0.5)).select("show_key")
     kept = hours.join(significant, "show_key", "left_semi")
-    slate = value.slate_month_share(value.value_allocation(kept, DECAY_A, DECAY_B, DECAY_C))
-    return spark.read.parquet(write_table(slate, f"{out_dir}/slate"))
+    last = reach.date_bounds(t.heartbeats)[1]
+    predicted = spark.read.parquet(write_table(
+        slate.score_shows(_slate_shows(t), hours, last - datetime.timedelta(days=slate.VALUE_DAYS - 1)), f"{out_dir}/predicted_hours"))
+    subs = hours.agg(F.max_by("subs", "local_date")).first()[0] or 0
+    coming = predicted.filter("significant = 1").select(
+        "show_key", F.lit(slate.VALUE_DAYS - 1).alias("day"), F.date_add("launch_date", slate.VALUE_DAYS - 1).alias("local_date"),
+        (F.col("predicted_hours") * F.lit(subs)).alias("cumulative_hours"))
+    seen = kept.join(predicted.select("show_key"), "show_key", "left_anti").select(*coming.columns)
+    months = value.slate_month_share(value.value_allocation(seen.unionByName(coming), DECAY_A, DECAY_B, DECAY_C))
+    return spark.read.parquet(write_table(months, f"{out_dir}/slate"))
+
+
+def _slate_shows(t: Tables) -> DataFrame:
+    return slate.show_facts(first_offers(t.title_catalog, t.offering_windows), forecast.title_type_label(t.title_catalog),
+                            titles.season_metadata(t.title_catalog, t.offering_windows, t.title_tiers))
+
+
+def future_slate_score(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """For each show not yet launched: whether it will matter, and its hours per subscriber in the first 60 days."""
+    t = Tables(spark, base_dir)
+    hours = spark.read.parquet(write_table(
+        value.hours_by_title_day(t.heartbeats, t.title_catalog, t.offering_windows, t.subscription_cycles),
+        f"{out_dir or run_folder(spark, 'future-slate')}/hours_by_day"))
+    return slate.score_shows(_slate_shows(t), hours, reach.date_bounds(t.heartbeats)[1])
 
 
 def budget_scenarios(spark: SparkSession, base_dir: str, budget: float | None = None,

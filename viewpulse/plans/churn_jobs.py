@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from viewpulse.operators import backtests, churn, curve_forms, ingest, value
+from viewpulse.operators import backtests, churn, curve_forms, ingest, retention, value
 from viewpulse.operators.reach import date_bounds
 from viewpulse.session import run_folder
 from viewpulse.sources.sinks import write_table, write_then_read
@@ -140,5 +140,15 @@ def value_churn_backtest(spark: SparkSession, base_dir: str, out_dir: str | None
     return backtests.value_churn_backtest(months, churn.churn_list(t.subscription_cycles))
 
 
+def title_retention_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per show, the adjusted effect of having viewed it on voluntary cancellation; negative means it retains."""
+    t = Tables(spark, base_dir)
+    periods = churn.churn_list(t.subscription_cycles)
+    engagement = write_then_read(churn.engagement_fact(periods, t.heartbeats, t.title_catalog),
+                                 f"{run_folder(spark, 'retention')}/engagement")
+    rows = retention.period_rows(churn.period_features(periods, engagement), periods, churn.period_sku(t.subscription_cycles))
+    return retention.show_effects(rows, retention.period_shows(engagement, t.title_catalog))
+
+
 VALUE_CHURN_BACKTEST_SQL = backtests.VALUE_CHURN_BACKTEST_SQL.format(
     hours=value.HOURS_BY_TITLE_DAY_SQL, evergreen=value.EVERGREEN_TITLES_SQL, periods=churn.CHURN_LIST_SQL)
