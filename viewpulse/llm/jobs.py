@@ -6,9 +6,13 @@ Parquet.  Each job runs its operator over whole tables and texts.
 
 from __future__ import annotations
 
+import hashlib
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewpulse.llm.byte_bpe import decode_ids, encode_texts, load_tokenizer
 from viewpulse.llm.decontamination import contamination_report
 from viewpulse.llm.licenses import find_licenses
 from viewpulse.llm.mixing import mix_sources
@@ -105,3 +109,15 @@ def near_copy_components(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
     """The licenses whose notices each document holds."""
     return find_licenses(_table(spark, base_dir, "documents"))
+
+
+def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document encoded and decoded again: its number of tokens, and digests of the ids and of the decoded bytes."""
+    @F.arrow_udf("string")
+    def digest(ids: pa.Array) -> pa.Array:
+        return pa.array([hashlib.sha256(x.values.to_numpy().astype("<u4").tobytes()).hexdigest() for x in ids], pa.string())
+
+    tokenizer = load_tokenizer()
+    return encode_texts(_table(spark, base_dir, "documents").select("doc_id", "text"), tokenizer).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), digest("token_ids").alias("ids_sha256"),
+        F.sha2(decode_ids("token_ids", tokenizer), 256).alias("decoded_sha256"))
