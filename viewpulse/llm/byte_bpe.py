@@ -65,7 +65,8 @@ class Tokenizer:
 
     @cached_property
     def _unlike(self) -> re.Pattern:
-        return re.compile(f"[{''.join(map(chr, self.stand_ins))}]" if self.stand_ins else r"(?!)")
+        # Rare planes are looked at as a whole: a class of many single characters beyond 16 bits is searched one by one.
+        return re.compile(f"[{re.escape(''.join(chr(c) for c in self.stand_ins if c < 0x10000))}\U00010000-\U0010ffff]")
 
     @cached_property
     def _pieces(self) -> _Pieces:
