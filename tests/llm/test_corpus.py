@@ -71,8 +71,17 @@ def test_large_groups_are_split_without_losing_links(docs, monkeypatch):
 def test_one_of_each_component_stays(docs):
     left = ngram_join.drop_near_copies(docs)
     assert left.columns == docs.columns
-    firsts = {r.component_id for r in ngram_join.ngram_components(docs).collect()}
-    assert {r.doc_id for r in left.collect()} == firsts
+    firsts = {r.component_id for r in ngram_join.ngram_components(docs.where("doc_id is not null")).collect()}
+    assert {r.doc_id for r in left.collect()} == firsts  # the row without an id is a copy of the first one
+
+
+def test_one_of_exact_copies_stays_whatever_their_ids(spark):
+    text = prose(random.Random(6), 40)
+    rows = [(4, text), (4, text), (None, text), (4, ""), (4, ""), (None, None), (9, text + " end"), (None, "alone"), (None, "alone")]
+    docs = spark.createDataFrame(rows, "component_id long, text string")
+    left = ngram_join.drop_near_copies(docs, id_col="component_id")
+    assert sorted(map(str, map(tuple, left.collect()))) == sorted(map(str, [(4, text), (4, ""), (4, ""), (None, None), (None, "alone")]))
+    assert ngram_join.ngram_components(docs, id_col="component_id").count() == len(rows)
 
 
 def test_linked_sets_share_a_key():
@@ -114,7 +123,7 @@ def test_contamination_equals_brute_force(spark, docs, rows, set_limit):
     assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in report.collect()} == expected
     clean = decontamination.remove_contamination(docs, benchmark, set_limit=set_limit)
     left, before = {r.doc_id: r.text for r in clean.collect()}, {r[0]: r[1] for r in rows}
-    assert clean.columns == docs.columns
+    assert clean.columns == docs.columns and {r._words for r in clean.collect()} == {"z", None}
     assert set(left) == {i for i, (n, hit, _) in expected.items() if hit < 0.5 * n or hit == 0}
     assert all(left[i] == before[i] for i in left if expected[i][1] == 0)
 
@@ -163,6 +172,8 @@ def test_toxic_and_poor_texts_are_told_apart(spark):
     assert (scored.toxic_predicted == scored.toxic).mean() > 0.95
     assert (scored.quality_predicted == scored.quality).mean() > 0.97
     for drop in (toxicity.drop_toxic, quality.drop_poor):
+        named = docs.selectExpr("*", "'kept' as toxic_score", "'kept' as quality_score")
+        assert {tuple(r)[2:] for r in drop(named, labels).collect()} == {("kept", "kept")}
         assert drop(docs, labels).columns == docs.columns
         assert drop(docs, labels.limit(0)).count() == docs.count()  # nothing to learn from: all stay
         assert drop(docs.limit(0), labels).count() == 0
@@ -203,12 +214,41 @@ def test_archives_round_trip(spark, tmp_path):
         assert bytes(found[i].payload) == (b"" if i in (0, 1) else data)
 
 
-def test_licenses(spark):
-    rng = random.Random(9)
-    rows = [(i, prose(rng, 30 + i) + "\n" + notice + "\n" + prose(rng, 7 * i), name) for i, (name, notice) in enumerate(licenses.NOTICES.items())]
-    rows += [(90, None, None), (91, "", None), (92, "under the MIT", None), (93, prose(rng, 3000), None), (None, licenses.NOTICES["MIT"], "MIT")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, license string")
-    assert {r.doc_id: r.licenses for r in licenses.find_licenses(docs).collect()} == {i: [name] if name else [] for i, _, name in rows}
+def test_equal_records_give_equal_files(spark, tmp_path):
+    """However the records are dealt out: here from other partitions each time, to four tasks that are never merged."""
+    pages = spark.range(20_000).selectExpr("id * id % 7919 * 3 as page_id", "'http://h/' || id as url", "repeat(id, 1 + id % 9) as html")
+    pages = pages.unionByName(pages.limit(500).selectExpr("null as page_id", "url", "html"))
+    before, found = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled"), []
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for n in (3, 7):
+        files = warc.write_archives(pages.repartition(n, "url"), str(tmp_path / str(n)), roll_bytes=20_000, range_bytes=50_000)
+        found.append({r.file: (tmp_path / str(n) / r.file).read_bytes() for r in files.collect()})
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert found[0] == found[1] and len(found[0]) > 10
+
+
+def test_licenses_equal_brute_force(spark):
+    """Every template, whole license texts too, inside a longer document, against the share of its word triples found."""
+    rng, known = random.Random(9), licenses.known_licenses()
+    rows = [(i, prose(rng, 30 + i) + "\n" + text + "\n" + prose(rng, 7 * i)) for i, (_, text) in enumerate(known)]
+    half = known[0][1].split()
+    rows += [(90, None), (91, ""), (92, "under the MIT"), (93, prose(rng, 3000)), (None, licenses.NOTICES["MIT"]), (94, " ".join(half[:len(half) // 2])),
+             (95, "\n".join(text for name, text in known if name in ("MIT", "ISC", "GPL-2.0-or-later"))), (95, "it is free software under the terms of")]
+
+    def triples(text):
+        words = tokens(text, "[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+        return {tuple(words[i:i + 3]) for i in range(len(words) - 2)}
+
+    sets = [(name, triples(text)) for name, text in known]
+
+    def expected(text):
+        here = triples(text)
+        held = [(name, x) for name, x in sets if len(x & here) >= 0.95 * len(x)]
+        return sorted({name for name, x in held if not any(len(x) < len(y) and len(x & y) >= 0.95 * len(x) for _, y in held)})
+
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r.doc_id), r.licenses) for r in found) == sorted((str(i), expected(text)) for i, text in rows)
+    assert all(name in expected(text) for (name, _), (_, text) in zip(known, rows))
 
 
 def test_mixing_reaches_the_weights(spark):
@@ -225,6 +265,19 @@ def test_mixing_reaches_the_weights(spark):
         assert abs(drawn.mean() / mean - 1) < 0.03 and abs(drawn.var() / mean - 1) < 0.05
 
 
+def test_a_mix_is_the_same_in_batches_of_any_size(spark):
+    """One tiny source needs thousands of copies; those of other documents don't depend on who shares their batch."""
+    docs = spark.range(2001).selectExpr("id as doc_id", "repeat('ab ', 50) as text", "if(id = 7, 'tiny', 'big') as source", "'old' as copy", "1 as rate")
+    before, found = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"), []
+    for size in (50, 10_000):
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+        mixed = mixing.mix_sources(docs)
+        found.append({r.doc_id: r["count"] for r in mixed.groupBy("doc_id").count().collect()})
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert found[0] == found[1] and found[0][7] > 800
+    assert mixed.columns == ["doc_id", "text", "source", "rate", "copy"] and mixed.schema["copy"].dataType.typeName() == "integer"
+
+
 def test_transcripts(spark):
     # Chats made up for the test.
     rng, rows = random.Random(2), []
@@ -236,7 +289,7 @@ def test_transcripts(spark):
             parts.append(mark + prose(rng, 8) + ("?" if role == 1 else ".\n" + prose(rng, 30)))
             states += [role] if role == 1 else [role, role + 3]
         rows.append((i, "\n\n".join(parts), states))
-    labelled = spark.createDataFrame([*rows, (90, None, None), (91, " \n", [])], "id int, text string, line_roles array<int>")
+    labelled = spark.createDataFrame([*rows, (90, None, None), (91, " \n", []), (30, "what is said without a role\nUser: q?", [None, 1])], "id int, text string, line_roles array<int>")
     model = transcripts.fit_speakers(labelled.where("id < 40"))
     found = {r.id: r for r in transcripts.format_chats(labelled, model).collect()}
     assert np.mean([found[i].line_states == states for i, _, states in rows[40:]]) > 0.9

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewpulse.llm.rows import fields, packed
+
 SET_LIMIT = 100_000  # windows of about a hundred bytes that travel as a set
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _WORD, _BETWEEN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*"
@@ -71,7 +73,10 @@ def _covered() -> Column:
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, width: int = 10, id_col: str = "doc_id",
                          text_col: str = "text", set_limit: int = SET_LIMIT) -> DataFrame:
-    """Per row of ``docs``: id, n_words, n_hit (words inside benchmark windows) and items (ids found, as sorted strings)."""
+    """Per row of ``docs``: id, n_words, n_hit (words inside benchmark windows) and items (ids found, as sorted strings).
+
+    Null and empty texts have no words and no items.  Rows that are repeated are reported each time.
+    """
     windows = benchmark_windows(benchmark, width)
     rows = find_windows(docs.select(F.col(id_col), F.col(text_col)), windows, text_col, set_limit).select(
         F.monotonically_increasing_id().alias("_row"), F.col(id_col), F.size("_words").cast("long").alias("n_words"),
@@ -91,13 +96,13 @@ def remove_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10,
     at least ``drop_share`` of the words are hit goes as a whole.  All other
     texts, null and empty ones too, stay as they are.
     """
-    pieces = F.regexp_extract_all(F.col(text_col), F.lit(f"{_BETWEEN}{_WORD}"), 0)
+    pieces = F.regexp_extract_all("text", F.lit(f"{_BETWEEN}{_WORD}"), 0)
     kept = F.array_except(F.sequence(F.lit(1), F.size("_words")), "_hit")
     rest = F.concat(F.array_join(F.transform(kept, lambda i: F.element_at("_pieces", i)), ""),
-                    F.expr(f"substring({text_col}, length(array_join(_pieces, '')) + 1)"))
-    found = (find_windows(docs, benchmark_windows(benchmark, width), text_col, set_limit).withColumn("_hit", _covered())
+                    F.expr("substring(text, length(array_join(_pieces, '')) + 1)"))
+    found = (find_windows(packed(docs, text=text_col), benchmark_windows(benchmark, width), "text", set_limit).withColumn("_hit", _covered())
              .withColumn("_pieces", F.when(F.size("_hit") > 0, pieces)))
-    text = (F.when(F.size("_hit") == 0, F.array(text_col))
+    text = (F.when(F.size("_hit") == 0, F.array("text"))
             .when(F.size("_hit") < drop_share * F.size("_words"), F.array(rest)).otherwise(F.array()))
     # Exploding a list of none or one text drops rows without working out the hits a second time in a filter.
-    return found.select(*[c for c in docs.columns if c != text_col], F.explode(text).alias(text_col)).select(*docs.columns)
+    return found.select("doc", F.explode(text).alias("left")).select(*fields(docs.columns, **{text_col: "left"}))

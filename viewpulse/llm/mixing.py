@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewpulse.llm.rows import fields, packed
+
 LARGEST_STEP = 500.0  # means beyond this are drawn as the sum of several draws
 
 
@@ -55,25 +57,27 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, epochs
     """Copies of ``docs`` in random order, with ``copy`` counting those of a document from 0.
 
     A null source is a source of its own.  Rows that repeat an id and text get
-    the same number of copies each.
+    the same number of copies each.  A column called ``copy`` is replaced.
     """
-    rates = repetition_rates(docs, weights, epochs, source_col, text_col).withColumnsRenamed({"source": "_source", "rate": "_rate"})
+    rates = repetition_rates(docs, weights, epochs, source_col, text_col).withColumnRenamed("source", "known")
+    own = [c for c in docs.columns if c != "copy"]
 
     @F.pandas_udf("int")
     def copies(draw: pd.Series, rate: pd.Series) -> pd.Series:
         rate, draw = rate.to_numpy(), draw.to_numpy().astype(np.uint64)
-        steps = int(np.ceil(rate.max() / LARGEST_STEP)) if len(rate) and rate.max() > 0 else 0
+        steps = np.ceil(rate / LARGEST_STEP).astype(np.int64)  # by row, so that a draw doesn't depend on its neighbours
         total = np.zeros(len(rate), dtype=np.int64)
-        for step in range(steps):
+        for step in range(steps.max(initial=0)):
+            more = steps > step
             bits = (draw + np.uint64(step)) * np.uint64(0x9E3779B97F4A7C15)
             bits = (bits ^ (bits >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-            total += poisson_count((bits >> np.uint64(11)) / 2.0**53, rate / steps)
+            total[more] += poisson_count((bits[more] >> np.uint64(11)) / 2.0**53, rate[more] / steps[more])
         return pd.Series(total, dtype="int32")
 
     few = rates.limit(100_001).count() <= 100_000
-    drawn = docs.join(F.broadcast(rates) if few else rates, F.col(source_col).eqNullSafe(F.col("_source")))
-    drawn = drawn.withColumn("_copies", copies(F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)), F.col("_rate")))
-    place = F.xxhash64(F.lit(seed + 1), F.col(id_col), F.col(text_col), "copy")
-    return (drawn.select(*docs.columns, F.explode(F.expr("if(_copies > 0, sequence(0, _copies - 1), array())")).alias("copy"))
-            .withColumn("_place", place)
-            .repartition("_place").sortWithinPartitions("_place").select(*docs.columns, "copy"))
+    rows = packed(docs, source=source_col, draw=F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)),
+                  place=F.xxhash64(F.lit(seed + 1), F.col(id_col), F.col(text_col)))
+    drawn = rows.join(F.broadcast(rates) if few else rates, F.col("source").eqNullSafe(F.col("known"))).withColumn("n", copies("draw", "rate"))
+    return (drawn.select("doc", "place", F.explode(F.expr("if(n > 0, sequence(0, n - 1), array())")).alias("copy"))
+            .withColumn("place", F.xxhash64("place", "copy"))
+            .repartition("place").sortWithinPartitions("place").select(*fields(own), "copy"))

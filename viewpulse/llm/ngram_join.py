@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from viewpulse.llm.components import connected_components
 from viewpulse.llm.hashing import mix, shingle_set, word_hashes
+from viewpulse.llm.rows import fields, packed
 from viewpulse.session import run_folder
 from viewpulse.sources.sinks import write_then_read
 
@@ -241,8 +242,9 @@ def _joined(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iter
                 if len(sets) > 1:
                     yield links()
                 group, ids, sets = at, [], []
-            ids.append(doc_id)
-            sets.append(shingle_set(words, width))
+            if len(words):  # an id can have an empty text besides another one
+                ids.append(doc_id)
+                sets.append(shingle_set(words, width))
     if len(sets) > 1:
         yield links()
 
@@ -298,7 +300,19 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      width: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each component: that with the smallest id.  Rows without an id stay."""
-    found = ngram_components(docs, id_col, text_col, width, percent)
-    copies = found.where("component_id != doc_id").select(F.col("doc_id").alias(id_col))
-    return docs.join(copies.hint("merge"), id_col, "left_anti").select(*docs.columns)
+    """``docs`` with one row of each component: that with the smallest id, or the first if ids are equal or missing.
+
+    Texts without words are no copies of each other and stay.
+    """
+    folder = run_folder(docs.sparkSession, "near-copies")
+    # Rows get a key of their own, as ids may repeat; storing them keeps the keys the same for all that follows.
+    rows = write_then_read(packed(docs, row=F.monotonically_increasing_id()), f"{folder}/rows")
+    found = ngram_components(rows.select("row", F.col(f"doc.`{text_col}`").alias("text")), "row", "text", width, percent)
+    joined = found.where("component_id != doc_id").select("component_id").distinct()
+    order = F.struct(F.col("id").isNull(), "id", "row")
+    members = write_then_read(
+        found.join(joined, "component_id").select(F.col("doc_id").alias("row"), "component_id")
+        .join(rows.select("row", F.col(f"doc.`{id_col}`").alias("id")), "row"), f"{folder}/members")
+    kept = members.groupBy("component_id").agg(F.min(order)["row"].alias("kept"))
+    copies = members.join(kept, "component_id").where("row != kept").select("row")
+    return rows.join(copies.hint("merge"), "row", "left_anti").select(*fields(docs.columns))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewpulse.llm.hashing import text_buffer, word_hashes
+from viewpulse.llm.rows import fields, packed
 from viewpulse.llm.training import fit_on_sample
 
 FEATURES = ("log_bytes", "upper", "digits", "marks", "symbols", "breaks", "non_ascii", "word_bytes",
@@ -175,6 +176,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", pe
             .withColumn("quality_predicted", (F.col("quality_score") >= 0.5).cast("int")))
 
 
-def drop_poor(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
-    """``docs`` without the documents that ``score_quality`` predicts to be poor."""
-    return score_quality(docs, labels, **options).where("quality_predicted = 1").select(*docs.columns)
+def drop_poor(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """``docs`` without the documents that ``score_quality`` predicts to be poor; all others stay as they are."""
+    labels = labels.withColumnRenamed(id_col, "doc_id")
+    found = score_quality(packed(docs, doc_id=id_col, text=text_col), labels, **options)
+    return found.where("quality_predicted = 1").select(*fields(docs.columns))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewpulse.llm.hashing import characters, mix
+from viewpulse.llm.rows import fields, packed
 from viewpulse.llm.training import fit_on_sample
 
 BITS = 18
@@ -107,6 +108,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", per
             .withColumn("toxic_predicted", (F.col("toxic_score") >= 0.5).cast("int")))
 
 
-def drop_toxic(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
-    """``docs`` without the documents that ``score_toxicity`` predicts to be toxic."""
-    return score_toxicity(docs, labels, **options).where("toxic_predicted = 0").select(*docs.columns)
+def drop_toxic(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """``docs`` without the documents that ``score_toxicity`` predicts to be toxic; all others stay as they are."""
+    labels = labels.withColumnRenamed(id_col, "doc_id")
+    found = score_toxicity(packed(docs, doc_id=id_col, text=text_col), labels, **options)
+    return found.where("toxic_predicted = 0").select(*fields(docs.columns))

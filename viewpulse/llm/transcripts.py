@@ -49,6 +49,7 @@ def fit_speakers(labelled: DataFrame, text_col: str = "text", roles_col: str = "
 
     ``roles_col`` holds the state of each line that is not blank: the position
     of its role in ``ROLES``, plus three for lines that go on with a turn.
+    Lines without a known role are null there and not counted.
     Only the counts reach the driver, at most a few hundred.  Each count
     starts at one, so nothing is impossible.
     """
@@ -58,7 +59,8 @@ def fit_speakers(labelled: DataFrame, text_col: str = "text", roles_col: str = "
             for text, states in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 last = STATES
                 for (_, signs), state in zip(read_lines(text), states or ()):
-                    rows.append((last, state, *signs))
+                    if last is not None and state is not None:
+                        rows.append((last, state, *signs))
                     last = state
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int32()) for c in (zip(*rows) if rows else [[]] * 5)],
                                              names=["last", "state", "marker", "blank", "shape"])

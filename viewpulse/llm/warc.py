@@ -1,8 +1,9 @@
 """Sharded WARC archives: a writer that gives the same files for the same records, and a reader.
 
-Records are sorted by id over all files.  Each task writes its range, starts a
-new file when the compressed size reaches a limit, and gives a file its final
-name only when it is complete.  The manifest is written last, by Spark; files
+Records are sorted by id over all files.  The ranges of ids follow from exact
+counts alone, so they don't depend on how the records are dealt out.  A range
+starts a new file when the compressed size reaches a limit, and a file gets
+its final name only when it is complete.  The manifest is written last, by Spark; files
 that it doesn't list, such as those of a lost task, don't count.  Payloads that
 occur again are stored once and referred to by revisit records.
 """
@@ -17,15 +18,18 @@ import uuid
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewpulse.llm.ranking import ranked
+from viewpulse.session import run_folder
 from viewpulse.sources.sinks import write_table
 
 ROLL_BYTES = 1 << 30
+RANGE_BYTES, MOST_RANGES = 16 << 20, 10_000  # payload bytes of a range of ids, until there are too many ranges
 REVISIT_BYTES = 1000  # smaller payloads are stored each time
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _RECORD = "record_id long, record_type string, url string, refers_to long, payload_bytes long, payload_digest string, payload binary"
@@ -48,7 +52,7 @@ def _record(record_id: int | None, url: str | None, payload: bytes, refers_to: i
 
 
 class _Shards:
-    """The files of one task."""
+    """The files of one range of ids."""
 
     def __init__(self, folder: str, part: int, roll_bytes: int):
         self.store, self.folder = fs.FileSystem.from_uri(folder)
@@ -84,29 +88,57 @@ def _revisits(records: DataFrame, least: int) -> DataFrame:
         "record_id", "digest", "refers_to").distinct()
 
 
+def _first_ids(records: DataFrame, range_bytes: int) -> np.ndarray:
+    """The ids at which ranges begin: every so many records in the order of all ids, from 1 to ``MOST_RANGES`` ranges."""
+    known = records.where("record_id is not null").select(F.lit(0).alias("all"), "record_id", F.octet_length("payload").alias("size"))
+    n, size = known.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    ranges = max(1, min(MOST_RANGES, n, -(-size // range_bytes)))
+    places = ranked(known.select("all", "record_id"), "all", ["record_id"], f"{run_folder(records.sparkSession, 'record-ids')}/ids")
+    firsts = places.where(F.expr(f"rank % {max(1, -(-n // ranges))} = 0")).select("record_id").distinct().collect()
+    return np.sort(np.array([r["record_id"] for r in firsts], dtype=np.int64))
+
+
 def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html",
-                   date: str = "2024-01-01T00:00:00Z", roll_bytes: int = ROLL_BYTES, revisit_bytes: int = REVISIT_BYTES) -> DataFrame:
+                   date: str = "2024-01-01T00:00:00Z", roll_bytes: int = ROLL_BYTES, revisit_bytes: int = REVISIT_BYTES,
+                   range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Write one record per row to ``folder``, a new folder that all executors reach; returns the manifest.
 
     The manifest has a row (file, records, bytes) per archive and is kept in
     ``<folder>/_manifest``.  Text payloads are written in UTF-8, null as
     empty.  Of equal payloads of ``revisit_bytes`` or more, the record with
-    the largest id holds the body; records without an id hold their own.
+    the largest id holds the body; records without an id hold their own and
+    are spread over the ranges by their content.  The same records give the
+    same files.
     """
     records = pages.select(F.col(id_col).cast("long").alias("record_id"), F.col(url_col).cast("string").alias("url"),
                            F.coalesce(F.col(payload_col).cast("binary"), F.lit(b"")).alias("payload"))
     marks = _revisits(records, revisit_bytes)
+    firsts = _first_ids(records, range_bytes)
+
+    @F.arrow_udf("int")
+    def range_of(record_id: pa.Array, other: pa.Array) -> pa.Array:
+        ids, other = record_id.fill_null(0).to_numpy(), other.to_numpy()
+        found = np.maximum(np.searchsorted(firsts, ids, side="right") - 1, 0)
+        return pa.array(np.where(record_id.is_null().to_numpy(zero_copy_only=False), other % max(1, len(firsts)), found).astype(np.int32))
+
     # A revisit mark sorts just before the record it belongs to, so the payloads are shuffled once.
-    both = records.unionByName(marks, allowMissingColumns=True).repartitionByRange("record_id").sortWithinPartitions(
-        "record_id", F.desc_nulls_last("digest"), "url", "payload")
+    both = (records.unionByName(marks, allowMissingColumns=True)
+            .withColumn("other", F.when(F.col("record_id").isNull(), F.crc32(F.col("payload"))).otherwise(0))
+            .withColumn("range", range_of("record_id", "other")).drop("other")
+            .repartitionByRange("range").sortWithinPartitions("range", "record_id", F.desc_nulls_last("digest"), "url", "payload"))
     store, path = fs.FileSystem.from_uri(folder)
     store.create_dir(path, recursive=True)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shards, marked, revisits = _Shards(folder, TaskContext.get().partitionId(), roll_bytes), None, {}
+        done, shards, marked, revisits = [], None, None, {}
         for batch in batches:
-            for record_id, url, payload, digest, refers_to in zip(*(column for column in batch.columns)):
-                record_id = record_id.as_py()
+            for record_id, url, payload, digest, refers_to, part in zip(*(column for column in batch.columns)):
+                record_id, part = record_id.as_py(), part.as_py()
+                if shards is None or shards.part != part:
+                    if shards is not None:
+                        shards.close()
+                        done += shards.done
+                    shards, marked, revisits = _Shards(folder, part, roll_bytes), None, {}
                 if record_id != marked:
                     marked, revisits = record_id, {}
                 if digest.is_valid:
@@ -115,8 +147,10 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
                 payload = payload.as_py()
                 same = revisits.get(hashlib.sha256(payload).hexdigest()) if revisits else None
                 shards.add(_record(record_id, url.as_py(), payload, same, date))
-        shards.close()
-        yield pa.RecordBatch.from_pylist(shards.done, pa.schema({"file": pa.string(), "records": pa.int64(), "bytes": pa.int64()}))
+        if shards is not None:
+            shards.close()
+            done += shards.done
+        yield pa.RecordBatch.from_pylist(done, pa.schema({"file": pa.string(), "records": pa.int64(), "bytes": pa.int64()}))
 
     write_table(both.mapInArrow(write, "file string, records long, bytes long"), f"{folder}/_manifest")
     return pages.sparkSession.read.parquet(f"{folder}/_manifest")
