@@ -19,22 +19,27 @@ from viewpulse.sources.sinks import write_then_read
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Documents that the quality classifier, fitted on the labels, doesn't reject."""
     return drop_poor(docs, spark.read.parquet(f"{base_dir}/labels.parquet"))
 
 
 def keep_civil(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Documents that the toxicity classifier, fitted on the labels, doesn't reject."""
     return drop_toxic(docs, spark.read.parquet(f"{base_dir}/labels.parquet"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """One document of each group of near copies; a text that repeats stays once, whatever its ids."""
     return drop_near_copies(docs)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Documents without the passages they share with the benchmark; those made mostly of them go."""
     return remove_contamination(docs, spark.read.parquet(f"{base_dir}/benchmark.parquet"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Copies of the documents in random order, such that all sources have an equal share of the text."""
     return mix_sources(docs)
 
 
