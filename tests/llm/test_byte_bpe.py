@@ -44,7 +44,7 @@ def test_characters_are_classed_as_the_encoder_does(tokenizer, whole):
     for start in range(0x80, 0x110000, 97):
         if not 0xD800 <= start < 0xE000:
             text = f"a{chr(start)}b 1{chr(start)}2 !{chr(start)}?"
-            assert tokenizer.encode(text).tolist() == whole.encode_ordinary(text)
+            assert tokenizer.encode(text, tokenizer.boundaries(text)).tolist() == whole.encode_ordinary(text)
 
 
 def test_no_rows(spark, tokenizer):

@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding of whole texts, with the vocabulary of a public tokenizer.
 
 A text is first split into pre-tokens, and each pre-token is encoded by
-itself.  A long text is cut into overlapping chunks that are split at the same
+itself; a text of one chunk leaves both to the encoder.  A long text is cut into overlapping chunks that are split at the same
 time in different tasks.  A chunk may begin inside a pre-token, so its first
 boundaries can be wrong; from the first boundary that it shares with the chunk
 before it, both agree.  There the chunks are stitched.  Where no boundary of
@@ -68,9 +68,13 @@ class Tokenizer:
         # Rare planes are looked at as a whole: a class of many single characters beyond 16 bits is searched one by one.
         return re.compile(f"[{re.escape(''.join(chr(c) for c in self.stand_ins if c < 0x10000))}\U00010000-\U0010ffff]")
 
+    @cached_property
+    def _encoding(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("texts", pat_str=self.split, mergeable_ranks=self.ranks, special_tokens={})
+
     @cached_property
     def _pieces(self) -> _Pieces:
-        return _Pieces(tiktoken.Encoding("texts", pat_str=self.split, mergeable_ranks=self.ranks, special_tokens={}))
+        return _Pieces(self._encoding)
 
     @cached_property
     def _bytes(self) -> dict[int, bytes]:
@@ -103,11 +107,9 @@ class Tokenizer:
 
     def encode(self, text: str, boundaries: np.ndarray | None = None) -> np.ndarray:
         """The token ids of ``text``; ``boundaries`` are those of its pre-tokens, if they are known."""
-        if boundaries is None and (shown := self._shown(text)) is text:
-            pieces = self._pattern.findall(text)
-        else:
-            ends = self.boundaries(text) if boundaries is None else boundaries
-            pieces = [text[a:b] for a, b in pairwise(ends.tolist())]
+        if boundaries is None:
+            return self._encoding.encode_to_numpy(text, disallowed_special=()).view(np.int32)
+        pieces = [text[a:b] for a, b in pairwise(boundaries.tolist())]
         return np.frombuffer(b"".join(map(self._pieces.__getitem__, pieces)), dtype="<i4")
 
     def decode(self, ids: np.ndarray) -> bytes:
