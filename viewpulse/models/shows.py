@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from viewpulse.models.common import feature_pipeline, group_folds, out_of_fold
 from viewpulse.operators.forecast import title_type_label
-from viewpulse.operators.reach import date_bounds
-from viewpulse.operators.titles import launch_dates, season_metadata
+from viewpulse.operators.reach import date_bounds, show_launch_dates
+from viewpulse.operators.titles import season_metadata
 from viewpulse.operators.views import show_user_days
 
 SIGNIFICANT_PCT_ACTIVES = 5.0
@@ -37,7 +37,7 @@ def show_features(catalog: DataFrame, windows: DataFrame, tiers: DataFrame) -> D
     meta = season_metadata(catalog, windows, tiers).select("show_key", "genre", "medal", "episodes",
                                                            "run_time_hours")
     labels = title_type_label(catalog).select("show_key", "content_category", "program_type")
-    return (launch_dates(catalog, windows).join(meta, "show_key").join(labels, "show_key")
+    return (show_launch_dates(catalog, windows).join(meta, "show_key").join(labels, "show_key")
             .select("show_key", "launch_date", "content_category", "program_type", "genre", "medal",
                     F.col("episodes").cast("double").alias("episodes"), "run_time_hours",
                     F.month("launch_date").cast("string").alias("launch_month"),
@@ -87,7 +87,7 @@ def first_28_day_viewers(heartbeats: DataFrame, catalog: DataFrame, windows: Dat
                          days: int = 28) -> DataFrame:
     """Distinct viewers of each show in its first ``days`` days, for shows whose day ``days``-1 is observed."""
     lo, hi = date_bounds(heartbeats)
-    launches = launch_dates(catalog, windows).filter(
+    launches = show_launch_dates(catalog, windows).filter(
         (F.col("launch_date") >= F.lit(lo)) & (F.date_add("launch_date", days - 1) <= F.lit(hi)))
     views = (show_user_days(heartbeats, catalog).select("show_key", "user_id", "local_date")
              .join(F.broadcast(launches), "show_key")

@@ -16,7 +16,7 @@ from viewpulse.functions.columns import qualified_play
 from viewpulse.operators.churn import PERIOD_KEY, clean_periods, collapse_extract
 from viewpulse.operators.reach import missing_active_cells
 from viewpulse.operators.views import unique_reports
-from viewpulse.sources.sinks import append_table, read_if_stored, write_table
+from viewpulse.sources.sinks import append_table, read_if_stored, write_table, write_then_read
 
 
 # -- hours backfill ------------------------------------------------------------------------
@@ -37,10 +37,10 @@ def hours_by_date_asset(views: DataFrame) -> DataFrame:
         (F.sum("s") / 3600.0).alias("hours"), F.count(F.lit(1)).cast("bigint").alias("viewers"))
 
 
-def missing_dates(spark: SparkSession, views: DataFrame, target: str) -> list:
-    """Dates with views that the target table does not hold yet, in order."""
+def missing_dates(spark: SparkSession, heartbeats: DataFrame, target: str) -> list:
+    """Dates with reports that the target table does not hold yet, in order; periods are not looked at."""
     have = read_if_stored(spark, target)
-    wanted = views.select("local_date").distinct()
+    wanted = heartbeats.filter(qualified_play()).select("local_date").distinct()
     if have is not None:
         wanted = wanted.join(have.select("local_date").distinct(), "local_date", "left_anti")
     return sorted(r.local_date for r in wanted.collect())
@@ -56,7 +56,7 @@ def backfill_hours(spark: SparkSession, heartbeats: DataFrame, cycles: DataFrame
     rewrites a date that is already there.  Returns the months written.
     """
     views = subscribed_views(heartbeats, cycles)
-    dates = missing_dates(spark, views, target)
+    dates = missing_dates(spark, heartbeats, target)
     months: dict[datetime.date, list] = {}
     for d in dates:
         months.setdefault(d.replace(day=1), []).append(d)
@@ -96,44 +96,43 @@ def _bucket() -> Column:
     return F.pmod(F.xxhash64("sub_id"), F.lit(STORE_BUCKETS)).cast("int")
 
 
-def merge_extract(spark: SparkSession, extract: DataFrame, store: str, staging: str) -> str:
-    """Upsert an extract of billing rows into the period store at ``store``; returns the clean table path.
+def merge_extract(spark: SparkSession, extract: DataFrame, store: str) -> None:
+    """Upsert an extract of billing rows into the period store at ``store``.
 
-    The store keeps the collapsed state of every (sub_id, cycle_start)
-    (greatest value per field, which merges the same way whatever the order
-    or repetition of extracts) and the clean periods, both partitioned by a
-    bucket of sub_id.  Only the buckets the extract touches are rebuilt:
-    the new state is written to ``staging`` first, then both tables'
-    touched buckets are replaced from it.  A failed run leaves the old
-    buckets or the new ones in place; running it again finishes the work.
+    The store keeps the collapsed state of every (sub_id, cycle_start): the
+    greatest value per field, which merges the same way whatever the order or
+    repetition of extracts, partitioned by a bucket of sub_id.  Only the
+    buckets the extract touches are rebuilt: the new state is written beside
+    the table first, then the buckets are replaced from it.  A failed run
+    leaves the old buckets or the new ones in place; running it again finishes
+    the work.
     """
-    state_path, clean_path = f"{store}/state", f"{store}/periods"
     incoming = collapse_extract(extract).withColumn("bucket", _bucket())
     touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
-    old = read_if_stored(spark, state_path)
+    old = read_if_stored(spark, f"{store}/state")
     rows = incoming
     if old is not None:
         rows = rows.unionByName(old.filter(F.col("bucket").isin(touched)))
     merged = rows.groupBy(*PERIOD_KEY, "bucket").agg(
         *[F.max(c).alias(c) for c in ("user_id", "provider", "tenure", "sub_number", "cycle_expire", "is_cancel",
                                       "is_voluntary", "free_trial")])
-    write_table(merged, staging)
-    write_table(spark.read.parquet(staging), state_path, ["bucket"])
-    clean = clean_periods(spark.read.parquet(staging)).withColumn("bucket", _bucket())
-    write_table(clean, clean_path, ["bucket"])
-    return clean_path
+    write_table(write_then_read(merged, f"{store}/_staging-{uuid.uuid4().hex}"), f"{store}/state", ["bucket"])
 
 
 def merge_extracts(spark: SparkSession, extracts: list[DataFrame], store: str) -> DataFrame:
     """Upsert billing extracts one after another into the store; returns its clean periods."""
-    path = f"{store}/periods"
     for extract in extracts:
-        path = merge_extract(spark, extract, store, f"{store}/_staging-{uuid.uuid4().hex}")
-    return read_periods(spark, path)
+        merge_extract(spark, extract, store)
+    return read_periods(spark, store)
 
 
-def read_periods(spark: SparkSession, clean_path: str) -> DataFrame:
-    return spark.read.parquet(clean_path).drop("bucket")
+def read_periods(spark: SparkSession, store: str) -> DataFrame:
+    """The clean periods of the store.
+
+    Which periods are kept follows from the whole state, so a later extract
+    can also remove one, for instance by shortening it.
+    """
+    return clean_periods(spark.read.parquet(f"{store}/state"))
 
 
 # -- forecast export -----------------------------------------------------------------------

@@ -152,11 +152,16 @@ def missing_active_cells(heartbeats: DataFrame, stored: DataFrame, max_day: int
 
 
 def show_launch_dates(catalog: DataFrame, windows: DataFrame) -> DataFrame:
-    """Launch date per show: its earliest offer start, raised to the platform launch."""
-    assets = catalog_assets(catalog).select("title_id", "show_key")
+    """Launch date per show: its earliest offer start, raised to the platform launch.
+
+    Offers of promos count, since a show is announced with them; a show that
+    has only promos is left out.  All jobs take their launch dates from here.
+    """
+    shows = catalog_assets(catalog).select("show_key").distinct()
     first = windows.groupBy("title_id").agg(F.min("start_utc").alias("first_start"))
-    return (assets.join(first, "title_id")
-            .groupBy("show_key").agg(F.min("first_start").alias("first_start"))
+    return (catalog_assets(catalog, include_promos=True).select("title_id", "show_key").join(first, "title_id")
+            .groupBy("show_key").agg(F.min("first_start").alias("first_start")).filter(F.col("first_start").isNotNull())
+            .join(shows, "show_key", "left_semi")
             .select("show_key", clamp_launch("first_start").alias("launch_date")))
 
 
@@ -190,6 +195,14 @@ def pct_actives_daily(heartbeats: DataFrame, catalog: DataFrame, windows: DataFr
         F.when(F.col("base") > 0, 100.0 * F.col("viewers") / F.col("base")).alias("pct_actives"))
 
 
+# The launch date of each show, promos included.
+LAUNCH_SQL = """
+  SELECT k.show_key, GREATEST(CAST(MIN(w.start_utc) AS DATE), DATE '2022-01-11') AS launch_date
+  FROM (SELECT title_id, asset_type, CASE WHEN series_id IS NOT NULL THEN series_id || '-S' || CAST(COALESCE(season_number, 1) AS VARCHAR)
+                                          ELSE title_id END AS show_key FROM title_catalog) k
+  LEFT JOIN offering_windows w ON w.title_id = k.title_id
+  GROUP BY k.show_key HAVING MIN(w.start_utc) IS NOT NULL AND COUNT(*) FILTER (WHERE k.asset_type <> 'promo') > 0"""
+
 TITLE_REACH_DAILY_SQL = """
 WITH hb AS (SELECT DISTINCT heartbeat_id, user_id, title_id, local_date, play_seconds, video_type FROM heartbeats),
 assets AS (
@@ -265,9 +278,7 @@ assets AS (
   SELECT title_id, CASE WHEN series_id IS NOT NULL THEN series_id || '-S' || CAST(COALESCE(season_number, 1) AS VARCHAR)
                         ELSE title_id END AS show_key
   FROM title_catalog WHERE asset_type <> 'promo'),
-launch AS (
-  SELECT a.show_key, GREATEST(CAST(MIN(w.start_utc) AS DATE), DATE '2022-01-11') AS launch_date
-  FROM assets a JOIN offering_windows w ON w.title_id = a.title_id GROUP BY a.show_key),
+launch AS (""" + LAUNCH_SQL + """),
 qv AS (
   SELECT DISTINCT a.show_key, h.user_id, h.local_date FROM hb h JOIN assets a ON a.title_id = h.title_id
   WHERE lower(trim(h.video_type)) = 'main' AND h.play_seconds >= 120),

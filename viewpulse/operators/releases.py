@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewpulse.functions.columns import clean_amount, gap_days, norm_name, qualified_play, search_key
-from viewpulse.operators.reach import show_launch_dates
+from viewpulse.operators.reach import LAUNCH_SQL, show_launch_dates
 from viewpulse.operators.titles import season_metadata
 from viewpulse.operators.views import catalog_assets, unique_reports
 
@@ -215,9 +215,7 @@ assets AS (
   SELECT title_id, CASE WHEN series_id IS NOT NULL THEN series_id || '-S' || CAST(COALESCE(season_number, 1) AS VARCHAR)
                         ELSE title_id END AS show_key, asset_type
   FROM title_catalog),
-launch AS (
-  SELECT a.show_key, GREATEST(CAST(MIN(w.start_utc) AS DATE), DATE '2022-01-11') AS launch_date
-  FROM assets a JOIN offering_windows w ON w.title_id = a.title_id WHERE a.asset_type <> 'promo' GROUP BY a.show_key),
+launch AS (""" + LAUNCH_SQL + """),
 tiers AS (
   SELECT a.show_key,
          MAX(CASE t.medal WHEN 'Platinum' THEN 3 WHEN 'Gold' THEN 2 WHEN 'Silver' THEN 1 WHEN 'Bronze' THEN 0 END) AS r

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewpulse.functions.columns import MEDAL_RANKS, clamp_launch, medal_rank, norm_code
+from viewpulse.functions.columns import MEDAL_RANKS, medal_rank, norm_code
 from viewpulse.operators.forecast import TITLE_TYPE_LABEL_SQL
-from viewpulse.operators.reach import PCT_ACTIVES_DAILY_SQL
+from viewpulse.operators.reach import LAUNCH_SQL, PCT_ACTIVES_DAILY_SQL
 from viewpulse.operators.views import catalog_assets, unique_reports
 
 DEFAULT_MEDAL = "Bronze"
@@ -158,15 +158,6 @@ def recency_windows(catalog: DataFrame, windows: DataFrame, geo: DataFrame,
         F.col("src_start").alias("recency_start"), F.col("src_end").alias("recency_end"))
 
 
-def launch_dates(catalog: DataFrame, windows: DataFrame) -> DataFrame:
-    """Per show: earliest offer start of any asset, raised to the platform launch."""
-    assets = catalog_assets(catalog).select("title_id", "show_key")
-    first = windows.groupBy("title_id").agg(F.min("start_utc").alias("first_start"))
-    return (assets.join(F.broadcast(first), "title_id").groupBy("show_key")
-            .agg(F.min("first_start").alias("first_start"))
-            .select("show_key", clamp_launch("first_start").alias("launch_date")))
-
-
 def neighbour_counts(shows: DataFrame, horizon_days: int = 31) -> DataFrame:
     """Per show, other shows launched in [launch, launch + horizon], overall and sharing attributes.
 
@@ -348,9 +339,7 @@ LEFT JOIN tm ON tm.medal_filled = t.medal_filled
 """
 
 CANNIBAL_COUNTS_SQL = """
-WITH a AS (SELECT {key} AS show_key, title_id FROM title_catalog WHERE asset_type <> 'promo'),
-l AS (SELECT a.show_key, GREATEST(CAST(MIN(w.start_utc) AS DATE), DATE '2022-01-11') AS launch_date
-      FROM a JOIN offering_windows w USING (title_id) GROUP BY a.show_key),
+WITH l AS ({launch}),
 md AS ({meta}),
 lab AS ({labels}),
 s AS (SELECT l.show_key, l.launch_date, md.genre, md.medal, lab.content_category, lab.originals_type
@@ -362,4 +351,4 @@ SELECT x.show_key, x.launch_date, COUNT(y.show_key) AS neighbours,
        COUNT(y.show_key) FILTER (WHERE y.originals_type = 'originals_after_launch') AS originals
 FROM s x LEFT JOIN s y ON y.show_key <> x.show_key AND y.launch_date BETWEEN x.launch_date AND x.launch_date + 31
 GROUP BY x.show_key, x.launch_date
-""".format(key=_SHOW_KEY_SQL, meta=TITLE_SEASON_METADATA_SQL, labels=TITLE_TYPE_LABEL_SQL)
+""".format(launch=LAUNCH_SQL, meta=TITLE_SEASON_METADATA_SQL, labels=TITLE_TYPE_LABEL_SQL)

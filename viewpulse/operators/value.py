@@ -17,8 +17,8 @@ from viewpulse.functions.columns import norm_code
 from viewpulse.operators.intervals import (
     accounts_in_windows, default_profile_segment, subscribed_per_month,
 )
-from viewpulse.operators.reach import date_bounds, first_active_windows
-from viewpulse.operators.titles import content_age_labels, launch_dates
+from viewpulse.operators.reach import LAUNCH_SQL, date_bounds, first_active_windows, show_launch_dates
+from viewpulse.operators.titles import content_age_labels
 from viewpulse.operators.views import show_user_days, unique_reports
 
 MAX_DAY = 365
@@ -34,7 +34,7 @@ def hours_by_title_day(heartbeats: DataFrame, catalog: DataFrame, windows: DataF
                        max_day: int = MAX_DAY) -> DataFrame:
     """Daily and cumulative hours per show by day since launch, over subscribed accounts."""
     lo, hi = date_bounds(heartbeats)
-    launches = launch_dates(catalog, windows)
+    launches = show_launch_dates(catalog, windows)
     grid = (launches.select("show_key", "launch_date", F.explode(F.sequence(F.lit(0), F.lit(max_day))).alias("day"))
             .withColumn("local_date", F.date_add("launch_date", F.col("day")))
             .filter((F.col("local_date") >= F.lit(lo)) & (F.col("local_date") <= F.lit(hi))))
@@ -53,7 +53,7 @@ def hours_by_title_day(heartbeats: DataFrame, catalog: DataFrame, windows: DataF
 def segment_viewership(heartbeats: DataFrame, catalog: DataFrame, windows: DataFrame, cycles: DataFrame,
                        profiles: DataFrame, days: int = 28, unknown: str = "Unknown") -> DataFrame:
     """Viewers and hours per show and segment in the first ``days`` after launch, over segment subscribers."""
-    launches = launch_dates(catalog, windows)
+    launches = show_launch_dates(catalog, windows)
     bounds = launches.agg(F.min("launch_date").alias("lo"), F.max("launch_date").alias("hi")).first()
     segments = default_profile_segment(profiles)
     subs = (accounts_in_windows(cycles, [days], bounds["lo"], bounds["hi"], segments, missing_segment=unknown)
@@ -82,7 +82,7 @@ def weekly_avg_hours(heartbeats: DataFrame, catalog: DataFrame, windows: DataFra
                      weeks: int = 12) -> DataFrame:
     """Hours per subscriber for each week 0..``weeks`` since a show's launch."""
     _, hi = date_bounds(heartbeats)
-    launches = launch_dates(catalog, windows)
+    launches = show_launch_dates(catalog, windows)
     grid = (launches.select("show_key", "launch_date", F.explode(F.sequence(F.lit(0), F.lit(weeks))).alias("week"))
             .withColumn("week_start", F.date_add("launch_date", F.col("week") * 7))
             .filter(F.col("week_start") <= F.lit(hi)))
@@ -214,9 +214,7 @@ assets AS (
   SELECT title_id, CASE WHEN series_id IS NOT NULL THEN series_id || '-S' || CAST(COALESCE(season_number, 1) AS VARCHAR)
                         ELSE title_id END AS show_key
   FROM title_catalog WHERE asset_type <> 'promo'),
-launch AS (
-  SELECT a.show_key, GREATEST(CAST(MIN(w.start_utc) AS DATE), DATE '2022-01-11') AS launch_date
-  FROM assets a JOIN offering_windows w ON w.title_id = a.title_id GROUP BY a.show_key),
+launch AS (""" + LAUNCH_SQL + """),
 qv AS (
   SELECT a.show_key, h.user_id, h.local_date, h.play_seconds FROM hb h JOIN assets a ON a.title_id = h.title_id
   WHERE lower(trim(h.video_type)) = 'main' AND h.play_seconds >= 120),

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from viewpulse.operators import backtests, churn, curve_forms, ingest, retention, value
 from viewpulse.operators.reach import date_bounds
 from viewpulse.session import run_folder
-from viewpulse.sources.sinks import write_table, write_then_read
+from viewpulse.sources.sinks import read_if_stored, write_table, write_then_read
 from viewpulse.sources.tables import Tables
 
 
@@ -44,27 +43,31 @@ def load_engagement(spark: SparkSession, base_dir: str, target: str) -> str:
 
     On a rerun only dates from the latest stored date onward are
     read and recomputed, and only their partitions are replaced; earlier
-    dates stay as stored.
+    dates stay as stored.  A stored partition that has no rows any more is
+    replaced too, by one empty row, which ``stored_engagement`` leaves out.
     """
     t = Tables(spark, base_dir)
     periods = churn.churn_list(t.subscription_cycles).join(churn.period_regions(t.subscription_cycles),
                                                           churn.PERIOD_KEY, "left")
-    try:
-        latest = spark.read.parquet(target).agg(F.max("local_date")).first()[0]
-    except AnalysisException:
-        latest = None
+    stored = read_if_stored(spark, target)
+    latest = None if stored is None else stored.agg(F.max("local_date")).first()[0]
     reports = t.heartbeats if latest is None else t.heartbeats.filter(F.col("local_date") >= F.lit(latest))
     fact = churn.engagement_fact(periods, reports, t.title_catalog).drop("asset_type")
-    # Range-partitioned on (region, date, period) so each task writes a few neighbouring
-    # partitions (few files), while one heavy region-day still spreads over several tasks.
-    write_table(fact.repartitionByRange("region", "local_date", "sub_id"), target, ["region", "local_date"])
+    if latest is not None:
+        again = stored.filter(F.col("local_date") >= F.lit(latest)).select("region", "local_date").distinct().collect()  # a few days
+        fact = fact.unionByName(spark.createDataFrame(again, "region string, local_date date"), allowMissingColumns=True)
+    write_table(fact, target, ["region", "local_date"])
     return target
 
 
+def stored_engagement(spark: SparkSession, target: str) -> DataFrame:
+    return spark.read.parquet(target).filter(F.col("sub_id").isNotNull())
+
+
 def engagement_fact_build(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Load the engagement fact (see ``load_engagement``) and return the stored table."""
     target = load_engagement(spark, base_dir, target or f"{run_folder(spark, 'churn')}/engagement_fact")
-    return spark.read.parquet(target).select(*ENGAGEMENT_COLUMNS)
+    return stored_engagement(spark, target).select(*ENGAGEMENT_COLUMNS)
 
 
 def user_cycle_features(spark: SparkSession, base_dir: str) -> DataFrame:

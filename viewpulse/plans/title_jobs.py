@@ -49,7 +49,7 @@ def cannibal_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     meta = titles.season_metadata(t.title_catalog, t.offering_windows, t.title_tiers)
     labels = forecast.title_type_label(t.title_catalog)
-    shows = (titles.launch_dates(t.title_catalog, t.offering_windows)
+    shows = (reach.show_launch_dates(t.title_catalog, t.offering_windows)
              .join(meta.select("show_key", "genre", "medal"), "show_key")
              .join(labels.select("show_key", "content_category",
                                  (F.col("originals_type") == F.lit("originals_after_launch")).alias("is_original")),

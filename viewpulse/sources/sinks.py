@@ -13,8 +13,13 @@ from pyspark.sql.utils import AnalysisException
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 mode: str = "overwrite") -> str:
-    """Write ``df`` as Parquet at ``path``, optionally partitioned; returns the path."""
-    writer = df.write.mode(mode)
+    """Write ``df`` as Parquet at ``path``, optionally partitioned; returns the path.
+
+    Rows of one partition are brought together first, so that not every task
+    writes a file for every partition; a partition with many rows is still
+    spread over several tasks.
+    """
+    writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
@@ -30,7 +35,9 @@ def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None before its first load."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":  # a damaged table must not be taken for a new one
+            raise
         return None
 
 
