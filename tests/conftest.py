@@ -10,7 +10,7 @@ import pytest
 from viewpulse.session import build_session
 
 TABLES = ["heartbeats", "subscription_cycles", "profiles", "title_catalog", "offering_windows", "geo_map",
-          "live_schedule", "title_tiers", "credit_records", "spend_sheets", "theatrical_releases",
+          "live_schedule", "title_tiers", "tier_overrides", "legacy_streams", "credit_records", "spend_sheets", "theatrical_releases",
           "documents", "embeddings", "benchmark"]
 
 

@@ -45,6 +45,10 @@ SCHEMAS: dict[str, StructType] = {
     "title_tiers": _schema(
         ("title_id", S), ("season_number", I), ("medal", S), ("predicted_medal", S),
         ("production_cost", D), ("marketing_spend", D)),
+    "tier_overrides": _schema(
+        ("title_name", S), ("season_number", I), ("medal", S), ("is_excluded", B), ("entered_on", DT)),
+    "legacy_streams": _schema(
+        ("stream_id", L), ("legacy_profile_id", S), ("title_id", S), ("view_date", DT), ("minutes_watched", D), ("video_type", S)),
     "credit_records": _schema(
         ("title_id", S), ("title_type", S), ("year", I), ("votes", L), ("rating", D), ("cast_and_crew", S)),
     "spend_sheets": _schema(
