@@ -37,7 +37,7 @@ def test_forecast_export_round_trip(spark, small_dir):
 
 
 def test_budget_scenarios_stay_within_budget(spark, small_dir):
-    out = batch_jobs.budget_scenarios(spark, small_dir, max_per_tier=3).collect()
+    out = batch_jobs.budget_scenarios(spark, small_dir).collect()
     assert out
     assert all(r.cost <= r.budget for r in out)
     saved = [r.accounts_saved for r in out]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewpulse.models import causal, shows, slate
-from viewpulse.operators import churn, curves, forecast, loads, reach, titles, value
+from viewpulse.operators import budgets, churn, curves, forecast, loads, reach, titles, value
 from viewpulse.operators.comparisons import first_offers
 from viewpulse.operators.intervals import default_profile_segment
 from viewpulse.session import run_folder
@@ -24,9 +24,7 @@ from viewpulse.sources.tables import Tables
 DECAY_A, DECAY_B, DECAY_C = 1.0, -0.05, 0.1
 # Reach of each further title of the same tier is discounted by this factor.
 REACH_DISCOUNT = 0.9
-MAX_TITLES_PER_TIER = 10
 TOP_SCENARIOS = 20
-MEDALS = ("Platinum", "Gold", "Silver", "Bronze")
 
 
 def hours_backfill_resume(spark: SparkSession, base_dir: str, target: str | None = None,
@@ -142,49 +140,35 @@ def future_slate_score(spark: SparkSession, base_dir: str, out_dir: str | None =
     return slate.score_shows(_slate_shows(t), hours, reach.date_bounds(t.heartbeats)[1])
 
 
-def budget_scenarios(spark: SparkSession, base_dir: str, budget: float | None = None,
-                     max_per_tier: int = MAX_TITLES_PER_TIER, discount: float = REACH_DISCOUNT,
+def budget_scenarios(spark: SparkSession, base_dir: str, budget: float | None = None, discount: float = REACH_DISCOUNT,
                      top: int = TOP_SCENARIOS) -> DataFrame:
-    """Best title counts per value tier within a budget, by accounts saved on the fitted churn curves.
-
-    Per tier: median cost (cost table) and mean hours per subscriber a title
-    adds in its first 28 days.  The n-th title of a tier adds discount^(n-1)
-    of that.  Accounts saved = sum over tenure groups of subscribers x
-    (churn at the group's mean hours - churn with the added hours).  Every
-    allocation of 0..max_per_tier titles per tier is evaluated in one
-    plan; those within budget are ranked.  The budget defaults to a quarter
-    of the whole slate's cost.
+    """The plans that save most accounts within a budget: title counts per content pillar and value tier.
+
+    Per pillar and tier: median cost (cost table) and mean hours per
+    subscriber a title adds in its first 28 days (of the tier where the pillar
+    has none).  Each further title of a kind adds ``discount`` times the one
+    before.  Accounts saved are summed over the audience segments, each with
+    its own churn curve.  The budget defaults to a quarter of the slate's cost.
     """
     t = Tables(spark, base_dir)
-    costs = titles.cost_table(t.title_tiers, t.title_catalog)
-    cost = {r.medal_filled: r.c for r in costs.groupBy("medal_filled").agg(F.median("cost").alias("c")).collect()}
+    costs = titles.cost_table(t.title_tiers, t.title_catalog).cache()
     budget = budget if budget is not None else 0.25 * (costs.agg(F.sum("cost")).first()[0] or 0.0)
-    meta = titles.season_metadata(t.title_catalog, t.offering_windows, t.title_tiers).select("show_key", "medal")
-    hours = value.hours_by_title_day(t.heartbeats, t.title_catalog, t.offering_windows, t.subscription_cycles)
-    gain = {r.medal: r.h for r in hours.filter(F.col("day") == 27).join(meta, "show_key")
-            .groupBy("medal").agg(F.avg("hours_per_sub").alias("h")).collect()}
-    periods = churn.churn_list(t.subscription_cycles)
-    features = churn.period_features(periods, churn.engagement_fact(periods, t.heartbeats, t.title_catalog)).cache()
-    fits = {r.grp: r for r in curves.fit_exp_decay(curves.curve_points(curves.grouped_bins(features))).collect()}
-    groups = (features.withColumn("grp", curves.tenure_bucket()).groupBy("grp")
-              .agg(F.count(F.lit(1)).alias("subs"), F.avg("hours_total").alias("mean_hours")).collect())
-    k = max_per_tier + 1
-    grid = spark.range(k ** len(MEDALS)).select(
-        *[(F.floor(F.col("id") / (k ** i)) % k).cast("int").alias(f"n_{m.lower()}") for i, m in enumerate(MEDALS)])
-    spent = sum(F.col(f"n_{m.lower()}") * F.lit(float(cost.get(m) or 0.0)) for m in MEDALS)
-    added = sum(F.lit(float(gain.get(m) or 0.0)) * (1 - F.pow(F.lit(discount), F.col(f"n_{m.lower()}")))
-                / F.lit(1 - discount) for m in MEDALS)
-    saved = F.lit(0.0)
-    for g in groups:
-        f = fits.get(g.grp)
-        if f is None or g.grp is None:
-            continue
-        a, b, c, x = F.lit(f.a), F.lit(f.b), F.lit(f.c), F.lit(g.mean_hours)
-        saved = saved + F.lit(float(g.subs)) * ((a * F.exp(b * x) + c) - (a * F.exp(b * (x + added)) + c))
-    scored = grid.select("*", spent.alias("cost"), added.alias("added_hours"), saved.alias("accounts_saved"))
-    feasible = scored.filter(F.col("cost") <= F.lit(float(budget)))
-    return (feasible.orderBy(F.desc("accounts_saved"), "cost", *[f"n_{m.lower()}" for m in MEDALS]).limit(top)
-            .withColumn("budget", F.lit(float(budget))))
+    meta = (titles.season_metadata(t.title_catalog, t.offering_windows, t.title_tiers).select("show_key", "medal")
+            .join(forecast.title_type_label(t.title_catalog).select("show_key", F.col("content_category").alias("pillar")), "show_key"))
+    hours = value.hours_by_title_day(t.heartbeats, t.title_catalog, t.offering_windows, t.subscription_cycles, 27)
+    gains = hours.filter(F.col("day") == 27).join(meta, "show_key").rollup("medal", "pillar").agg(F.avg("hours_per_sub").alias("h"))
+    gain = {(r.medal, r.pillar): r.h or 0.0 for r in gains.collect()}
+    kinds = [{"pillar": r.pillar, "medal": r.medal_filled, "cost": r.c, "hours": gain.get((r.medal_filled, r.pillar), gain.get((r.medal_filled, None), 0.0))}
+             for r in costs.filter("pillar is not null and cost is not null").groupBy("pillar", "medal_filled").agg(F.median("cost").alias("c")).collect()]
+    features = _segment_features(t).cache()
+    segment = F.concat(F.lit("segment:"), F.col("segment"))
+    fits = {r.grp: r for r in curves.fit_exp_decay(curves.curve_points(curves.grouped_bins(features, extra_groups=(segment,)))).collect()}
+    sizes = features.groupBy(segment.alias("grp")).agg(F.count(F.lit(1)).alias("subs"), F.avg("hours_total").alias("mean_hours")).collect()
+    groups = [{"subs": g.subs, "mean_hours": g.mean_hours, "a": f.a, "b": f.b, "c": f.c}
+              for g in sizes if (f := fits.get(g.grp) or fits.get("ALL")) is not None]
+    plans = budgets.best_plans(spark, kinds, budget, discount)
+    return (plans.select("titles", F.col("spent").alias("cost"), "added_hours", budgets.accounts_saved(F.col("added_hours"), groups).alias("accounts_saved"))
+            .orderBy(F.desc("accounts_saved"), "cost").limit(top).withColumn("budget", F.lit(float(budget))))
 
 
 FORECAST_EXPORT_SQL = """
