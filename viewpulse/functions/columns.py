@@ -117,3 +117,13 @@ def match_words(c: Column | str) -> Column:
 def search_key(c: Column | str, words: int = 3) -> Column:
     """Matching key of a title name across sources: its first ``words`` words."""
     return F.array_join(F.slice(match_words(c), 1, words), " ")
+
+
+def probability_change(intercept: Column | str, effect: Column | str) -> Column:
+    """How much a probability moves when ``effect`` joins its log odds ``intercept``."""
+    base, effect = (F.col(c) if isinstance(c, str) else c for c in (intercept, effect))
+
+    def probability(x: Column) -> Column:
+        return 1 / (1 + F.exp(-x))
+
+    return probability(base + effect) - probability(base)

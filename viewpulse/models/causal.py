@@ -38,9 +38,10 @@ def period_table(features: DataFrame, periods: DataFrame, skus: DataFrame) -> Da
 
 
 def _outcome_model(seed: int = 42) -> Pipeline:
+    """A forest whose trees may split on every confounder: one that is left out by chance is not adjusted for."""
     stages = feature_pipeline(CONFOUNDERS_CAT, CONFOUNDERS_NUM)
     stages.append(RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=50, maxDepth=6,
-                                        seed=seed))
+                                        featureSubsetStrategy="all", seed=seed))
     return Pipeline(stages=stages)
 
 

@@ -235,3 +235,16 @@ UNION ALL
 SELECT h.start_date, h.end_date, h.days, s.segment, COUNT(*) AS subs
 FROM hits h LEFT JOIN seg s USING (user_id) GROUP BY ALL
 """
+
+PLATFORM_CLOCK_SQL = f"""
+WITH s AS ({MERGE_OFFER_WINDOWS_SQL}),
+o AS (SELECT *, coalesce(SUM(epoch_us(span_end) - epoch_us(span_start)) OVER (PARTITION BY title_id, territory ORDER BY span_start
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before FROM s),
+v AS (SELECT h.title_id, g.territory, h.user_id, h.request_ts FROM heartbeats h JOIN geo_map g ON g.country_iso_code = upper(trim(h.country))
+      WHERE lower(trim(h.video_type)) = 'main' AND h.play_seconds >= 120),
+f AS (SELECT v.title_id, v.territory, v.user_id, MIN(before + epoch_us(request_ts) - epoch_us(span_start)) AS clock
+      FROM v JOIN o ON o.title_id = v.title_id AND o.territory = v.territory AND v.request_ts >= span_start
+                   AND (span_end IS NULL OR v.request_ts <= span_end) GROUP BY ALL),
+d AS (SELECT title_id, territory, CAST(floor(clock / 86400000000) AS INTEGER) AS days_on_platform, COUNT(*) AS first_viewers FROM f GROUP BY ALL)
+SELECT *, SUM(first_viewers) OVER (PARTITION BY title_id, territory ORDER BY days_on_platform) AS cumulative_viewers FROM d
+"""

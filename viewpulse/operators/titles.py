@@ -8,10 +8,10 @@ to the small tables by broadcast, without shuffling the reports.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewpulse.functions.columns import MEDAL_RANKS, medal_rank, norm_code
+from viewpulse.functions.columns import MEDAL_RANKS, medal_rank, norm_code, show_key
 from viewpulse.operators.forecast import TITLE_TYPE_LABEL_SQL
 from viewpulse.operators.reach import LAUNCH_SQL, PCT_ACTIVES_DAILY_SQL
 from viewpulse.operators.views import catalog_assets, unique_reports
@@ -62,6 +62,13 @@ def season_metadata(catalog: DataFrame, windows: DataFrame, tiers: DataFrame) ->
         medal.alias("medal"), medal_rank(medal).cast("int").alias("medal_rank"))
 
 
+def season_release_years(catalog: DataFrame) -> DataFrame:
+    """Each asset with the median release year of its season; the year of the air date stands in for a missing one."""
+    year = F.coalesce("release_year", F.year("air_date"))
+    return catalog.filter(F.col("asset_type") != "promo").select("title_id", show_key().alias("show_key"), year.alias("own_year")).withColumn(
+        "season_year", F.floor(F.median("own_year").over(Window.partitionBy("show_key"))).cast("int"))
+
+
 def duplicate_keys(windows: DataFrame, tiers: DataFrame) -> DataFrame:
     """Keys that must be unique but repeat; an empty result means the data passes."""
     w = windows.select(F.lit("offering_windows").alias("check_name"), F.concat_ws(
@@ -352,3 +359,9 @@ SELECT x.show_key, x.launch_date, COUNT(y.show_key) AS neighbours,
 FROM s x LEFT JOIN s y ON y.show_key <> x.show_key AND y.launch_date BETWEEN x.launch_date AND x.launch_date + 31
 GROUP BY x.show_key, x.launch_date
 """.format(launch=LAUNCH_SQL, meta=TITLE_SEASON_METADATA_SQL, labels=TITLE_TYPE_LABEL_SQL)
+
+SEASON_RELEASE_YEARS_SQL = f"""
+SELECT title_id, {_SHOW_KEY_SQL} AS show_key, coalesce(release_year, year(air_date)) AS own_year,
+       CAST(floor(median(coalesce(release_year, year(air_date))) OVER (PARTITION BY {_SHOW_KEY_SQL})) AS INTEGER) AS season_year
+FROM title_catalog WHERE asset_type <> 'promo'
+"""

@@ -20,6 +20,10 @@ def title_season_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
     return titles.season_metadata(t.title_catalog, t.offering_windows, t.title_tiers)
 
 
+def season_release_years(spark: SparkSession, base_dir: str) -> DataFrame:
+    return titles.season_release_years(Tables(spark, base_dir).title_catalog)
+
+
 def duplicate_key_check(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return titles.duplicate_keys(t.offering_windows, t.title_tiers)
