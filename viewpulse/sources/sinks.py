@@ -31,10 +31,10 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     return write_table(df, path, partition_by, mode="append")
 
 
-def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_stored(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """The Parquet table at ``path``, or None before its first load."""
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":  # a damaged table must not be taken for a new one
             raise
