@@ -58,8 +58,9 @@ def chunk_documents(documents: DataFrame, size: int = CHUNK_TOKENS, overlap: int
         F.floor((F.col("n") - overlap - 1) / F.lit(stride)))
     # The token array rides along the exploded rows only inside one code-generated
     # stage: the next projection keeps just the chunk's own slice.
-    chunks = toks.filter(F.col("n") > 0).select(
-        "doc_id", "t", F.explode(F.sequence(F.lit(0), last.cast("int"))).alias("chunk_no"))
+    # Blank texts go with an empty sequence: a filter would have every text split a second time.
+    numbers = F.when(F.col("n") > 0, F.sequence(F.lit(0), last.cast("int"))).otherwise(F.array().cast("array<int>"))
+    chunks = toks.select("doc_id", "t", F.explode(numbers).alias("chunk_no"))
     piece = F.slice("t", F.col("chunk_no") * stride + 1, size)
     return chunks.select("doc_id", F.col("chunk_no").cast("int").alias("chunk_no"),
                          F.size(piece).cast("int").alias("n_tokens"), F.array_join(piece, " ").alias("chunk_text"))

@@ -47,7 +47,9 @@ def default_profiles(profiles: DataFrame) -> DataFrame:
 def resolve_profiles(heartbeats: DataFrame, profiles: DataFrame) -> DataFrame:
     """Per report: the resolved profile (current id, legacy id, account default, or none)."""
     reports = unique_reports(heartbeats.select("heartbeat_id", "user_id", "profile_id"))
-    by_id = reports.join(profile_lookup(profiles), reports["profile_id"] == F.col("lookup_id"), "left")
+    # Reports without a profile id get a key of their own that no profile has, so they don't all meet in one task.
+    key = F.coalesce(reports["profile_id"], F.concat(F.lit("\0"), reports["heartbeat_id"].cast("string")))
+    by_id = reports.join(profile_lookup(profiles), key == F.col("lookup_id"), "left")
     out = by_id.join(default_profiles(profiles), "user_id", "left")
     matched = F.col("resolved_profile_id").isNotNull()
     return out.select(
