@@ -68,6 +68,15 @@ def test_large_groups_are_split_without_losing_links(docs, monkeypatch):
     assert {tuple(r) for r in ngram_join.ngram_components(docs).collect()} == whole
 
 
+def test_a_chain_of_near_copies_holds_across_blocks(spark, monkeypatch):
+    """Each text is linked with its neighbours alone, and most neighbours are in different blocks."""
+    monkeypatch.setattr(ngram_join, "GROUP_SHINGLES", 300)
+    words = [f"w{i}" for i in range(400)]
+    rows = [(1000 * c + i, " ".join(f"{w}{c}" for w in words[4 * i:4 * i + 64])) for c in (1, 2) for i in range(60)]
+    found = ngram_join.ngram_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.component_id) for r in found} == {(i, i // 1000 * 1000) for i, _ in rows}
+
+
 def test_one_of_each_component_stays(docs):
     left = ngram_join.drop_near_copies(docs)
     assert left.columns == docs.columns

@@ -14,8 +14,10 @@ The join is exact and runs in three parts:
    bitmaps and the range of their sizes.  A traversal of node pairs drops a
    pair when the largest possible overlap is too small for a link, or when
    all its leaves are already connected.  Leaves that remain are compared
-   exactly.  Groups above ``GROUP_SHINGLES`` are cut into blocks, and every
-   pair of blocks is a task of its own.
+   exactly.  Groups above ``GROUP_SHINGLES`` are cut into blocks.  Each block
+   is connected by itself first, with two sets of the whole group in all of
+   them to hold its blocks together.  Then only sets that still share a key
+   with a set of another component go on, to be compared across blocks.
 3. **Components.**  The links found are joined into connected components.
 """
 
@@ -129,6 +131,7 @@ def _sketches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
 
 
 def _keys(batches: Iterator[pa.RecordBatch], width: int, percent: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """From rows (doc_id, text, ...): the keys of each text beside its set and the columns after the text, all 64-bit."""
     bounds = size_bands(1, percent)
     for batch in batches:
         nodes, keys = [], []
@@ -139,8 +142,10 @@ def _keys(batches: Iterator[pa.RecordBatch], width: int, percent: int, frequent:
             keys.append(meeting_keys(hashes, percent, bounds, frequent))
             nodes.append(_content(hashes, 4))
         if keys:
-            nodes = np.repeat(np.array(nodes, dtype=np.uint64), [len(k) for k in keys])
-            yield pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in (np.concatenate(keys), nodes)], names=["key", "set_a"])
+            beside = [np.array(nodes, dtype=np.uint64), *(c.to_numpy() for c in batch.columns[2:])]
+            columns = [np.concatenate(keys), *(np.repeat(c, [len(k) for k in keys]) for c in beside)]
+            yield pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns],
+                                             names=["key", "set_a", *batch.schema.names[2:]])
 
 
 def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,12 +169,16 @@ def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class SignatureTree:
     """A tree over shingle sets; nodes hold combined bitmaps and size ranges of the leaves below."""
 
-    def __init__(self, sets: list[np.ndarray], percent: int):
-        """``sets``: sorted, not empty.  Neighbours in the order of their least hash are alike more often."""
+    def __init__(self, sets: list[np.ndarray], percent: int, parts: list[int]):
+        """``sets``: sorted, not empty; those of equal ``parts`` are known to be connected.
+
+        Neighbours in the order of their least hash are alike more often.
+        """
         self.percent = percent
         self.order = sorted(range(len(sets)), key=lambda i: (sets[i][0], len(sets[i])))
         self.sets = [sets[i] for i in self.order]
-        self.group = np.arange(len(sets))
+        _, first, part = np.unique(np.array(parts)[self.order], return_index=True, return_inverse=True)
+        self.group = first[part]
         bits = np.zeros((len(sets), BITMAP_BITS // 8), dtype=np.uint8)
         for i, hashes in enumerate(self.sets):
             row = np.zeros(BITMAP_BITS, dtype=bool)
@@ -227,23 +236,24 @@ class SignatureTree:
 
 
 def _joined(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """From rows (candidates, block_a, block_b, doc_id, text) sorted by the first three: the links of each group."""
-    group, ids, sets = None, [], []
+    """From rows (candidates, block_a, block_b, doc_id, part, text) sorted by the first three: the links of each group."""
+    group, ids, parts, sets = None, [], [], []
 
     def links() -> pa.RecordBatch:
-        stands = SignatureTree(sets, percent).components() if len(sets) > 1 else range(len(sets))
+        stands = SignatureTree(sets, percent, parts).components() if len(sets) > 1 else range(len(sets))
         pairs = [(ids[i], ids[j]) for i, j in enumerate(stands) if ids[i] != ids[j]]
         return pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
     for batch in batches:
-        rows = zip(*(batch.column(i).to_pylist() for i in range(4)), word_hashes(batch.column(4)))
-        for *at, doc_id, words in rows:
+        rows = zip(*(batch.column(i).to_pylist() for i in range(5)), word_hashes(batch.column(5)))
+        for *at, doc_id, part, words in rows:
             if at != group:
                 if len(sets) > 1:
                     yield links()
-                group, ids, sets = at, [], []
+                group, ids, parts, sets = at, [], [], []
             if len(words):  # an id can have an empty text besides another one
                 ids.append(doc_id)
+                parts.append(part)
                 sets.append(shingle_set(words, width))
     if len(sets) > 1:
         yield links()
@@ -251,6 +261,52 @@ def _joined(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iter
 
 # --- the join ---------------------------------------------------------------
 
+def _candidates(keys: DataFrame) -> DataFrame:
+    """Rows (set_a, candidates): the sets that share a key, directly or through others."""
+    met = keys.repartition("key").sortWithinPartitions("key", "set_a").mapInArrow(_met, "a long, b long")
+    return connected_components(met, "a", "b").select(F.col("node").alias("set_a"), F.col("component").alias("candidates"))
+
+
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """Members of candidate groups with their block, the number of blocks and two ids of the group."""
+    groups = members.groupBy("candidates").agg(
+        F.ceil(F.sum("n_shingles") / GROUP_SHINGLES).cast("int").alias("blocks"),
+        F.array(F.min("doc_id"), F.max("doc_id")).alias("ends"))
+    return members.join(groups, "candidates").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+
+
+def _links(texts: DataFrame, places: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) between the texts at each of the ``places`` (candidates, block_a, block_b, doc_id, part)."""
+    at = ["candidates", "block_a", "block_b"]
+    # The ids grow with the corpus, so they are merged with the texts at any size rather than broadcast.
+    return (texts.join(places.hint("merge"), "doc_id").select(*at, "doc_id", "part", "text")
+            .repartition(*at).sortWithinPartitions(*at)
+            .mapInArrow(lambda batches: _joined(batches, width, percent), "a long, b long"))
+
+
+def _links_across(texts: DataFrame, large: DataFrame, links: DataFrame, width: int, percent: int,
+                  frequent: np.ndarray, folder: str) -> DataFrame:
+    """Links between the blocks of ``large`` groups that ``links``, those within blocks, leave to be found.
+
+    A link that joins two components runs between sets that share a key, so a
+    key whose sets are all in one component is done with.  The sets of the
+    other keys form new, smaller groups; a text is copied once for each block
+    of its new group.
+    """
+    parts = connected_components(links, "a", "b")
+    large = write_then_read(large.join(parts, F.col("doc_id") == F.col("node"), "left").select(
+        "doc_id", "set_a", "n_shingles", F.coalesce("component", "doc_id").alias("part")), f"{folder}/large")
+    keys = write_then_read(
+        texts.join(large.select("doc_id", "part").distinct().hint("merge"), "doc_id").select("doc_id", "text", "part")
+        .mapInArrow(lambda batches: _keys(batches, width, percent, frequent), "key long, set_a long, part long"), f"{folder}/keys")
+    still_open = keys.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("key")
+    members = write_then_read(_in_blocks(
+        large.join(_candidates(keys.join(still_open, "key").select("key", "set_a")), "set_a")), f"{folder}/open")
+    places = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "candidates", F.least("block", "other").alias("block_a"), F.greatest("block", "other").alias("block_b"), "doc_id", "part")
+    return _links(texts, places, width, percent)
+
+
 def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      width: int = 5, percent: int = 80) -> DataFrame:
     """Shingle counts and link components of documents: rows (doc_id, n_shingles, component_id).
@@ -269,25 +325,20 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     # Keys are many and short-lived: made again for the shuffle rather than stored.
     frequent = frequent_shingles(texts, width)
-    met = (texts.where("doc_id is not null").mapInArrow(
-        lambda batches: _keys(batches, width, percent, frequent), "key long, set_a long")
-        .repartition("key").sortWithinPartitions("key", "set_a").mapInArrow(_met, "a long, b long"))
-    candidates = connected_components(met, "a", "b").select(
-        F.col("node").alias("set_a"), F.col("component").alias("candidates"))
+    candidates = _candidates(texts.where("doc_id is not null").mapInArrow(
+        lambda batches: _keys(batches, width, percent, frequent), "key long, set_a long"))
 
     # The size is a key of its own here, so that Spark shuffles both sides of the last join and can split large classes.
     classes = known.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first_id"), F.min("n_shingles").alias("n_shingles"))
-    members = write_then_read(classes.join(candidates, "set_a"), f"{folder}/members")
-    blocks = members.groupBy("candidates").agg(F.ceil(F.sum("n_shingles") / GROUP_SHINGLES).cast("int").alias("blocks"))
-    placed = members.join(blocks, "candidates").withColumn("block", F.pmod(F.xxhash64("first_id"), "blocks").cast("int"))
-    pairs = placed.select("candidates", "block", F.col("first_id").alias("doc_id"),
-                          F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    # The ids grow with the corpus, so they are merged with the texts at any size rather than broadcast.
-    links = (texts.join(pairs.hint("merge"), "doc_id")
-             .select("candidates", F.least("block", "other").alias("block_a"), F.greatest("block", "other").alias("block_b"),
-                     "doc_id", "text")
-             .repartition("candidates", "block_a", "block_b").sortWithinPartitions("candidates", "block_a", "block_b")
-             .mapInArrow(lambda batches: _joined(batches, width, percent), "a long, b long"))
+    members = write_then_read(_in_blocks(
+        classes.join(candidates, "set_a").withColumnRenamed("first_id", "doc_id")), f"{folder}/members")
+    own = members.select("candidates", F.col("block").alias("block_a"), F.col("block").alias("block_b"), "doc_id")
+    large = members.where("blocks > 1")
+    ends = large.select("candidates", F.col("block").alias("block_a"), F.col("block").alias("block_b"), "ends").distinct()
+    places = own.unionByName(ends.withColumn("doc_id", F.explode("ends")).drop("ends"))
+    links = write_then_read(_links(texts, places.withColumn("part", F.col("doc_id")), width, percent), f"{folder}/links")
+    if not large.isEmpty():
+        links = links.unionByName(_links_across(texts, large, links, width, percent, frequent, folder))
 
     # Sets too small for keys link only with equal ones; ids that stand for two classes join them.
     components = connected_components(links, "a", "b")
