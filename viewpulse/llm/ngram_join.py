@@ -275,17 +275,14 @@ def _in_blocks(members: DataFrame) -> DataFrame:
     return members.join(groups, "candidates").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
 
 
-def _links(texts: DataFrame, places: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links (a, b) between the texts at each of the ``places`` (candidates, block_a, block_b, doc_id, part)."""
+def _links(placed: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) between texts in the same place: rows (candidates, block_a, block_b, doc_id, part, text)."""
     at = ["candidates", "block_a", "block_b"]
-    # The ids grow with the corpus, so they are merged with the texts at any size rather than broadcast.
-    return (texts.join(places.hint("merge"), "doc_id").select(*at, "doc_id", "part", "text")
-            .repartition(*at).sortWithinPartitions(*at)
+    return (placed.select(*at, "doc_id", "part", "text").repartition(*at).sortWithinPartitions(*at)
             .mapInArrow(lambda batches: _joined(batches, width, percent), "a long, b long"))
 
 
-def _links_across(texts: DataFrame, large: DataFrame, links: DataFrame, width: int, percent: int,
-                  frequent: np.ndarray, folder: str) -> DataFrame:
+def _links_across(large: DataFrame, links: DataFrame, width: int, percent: int, frequent: np.ndarray, folder: str) -> DataFrame:
     """Links between the blocks of ``large`` groups that ``links``, those within blocks, leave to be found.
 
     A link that joins two components runs between sets that share a key, so a
@@ -293,9 +290,11 @@ def _links_across(texts: DataFrame, large: DataFrame, links: DataFrame, width: i
     other keys form new, smaller groups; a text is copied once for each block
     of its new group.
     """
+    texts = large.select("doc_id", "text")
     parts = connected_components(links, "a", "b")
-    large = write_then_read(large.join(parts, F.col("doc_id") == F.col("node"), "left").select(
-        "doc_id", "set_a", "n_shingles", F.coalesce("component", "doc_id").alias("part")), f"{folder}/large")
+    large = write_then_read(large.select("doc_id", "set_a", "n_shingles").distinct()
+                            .join(parts, F.col("doc_id") == F.col("node"), "left")
+                            .select("doc_id", "set_a", "n_shingles", F.coalesce("component", "doc_id").alias("part")), f"{folder}/large")
     keys = write_then_read(
         texts.join(large.select("doc_id", "part").distinct().hint("merge"), "doc_id").select("doc_id", "text", "part")
         .mapInArrow(lambda batches: _keys(batches, width, percent, frequent), "key long, set_a long, part long"), f"{folder}/keys")
@@ -304,7 +303,7 @@ def _links_across(texts: DataFrame, large: DataFrame, links: DataFrame, width: i
         large.join(_candidates(keys.join(still_open, "key").select("key", "set_a")), "set_a")), f"{folder}/open")
     places = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "candidates", F.least("block", "other").alias("block_a"), F.greatest("block", "other").alias("block_b"), "doc_id", "part")
-    return _links(texts, places, width, percent)
+    return _links(texts.join(places.hint("merge"), "doc_id"), width, percent)
 
 
 def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -332,13 +331,15 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     classes = known.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first_id"), F.min("n_shingles").alias("n_shingles"))
     members = write_then_read(_in_blocks(
         classes.join(candidates, "set_a").withColumnRenamed("first_id", "doc_id")), f"{folder}/members")
-    own = members.select("candidates", F.col("block").alias("block_a"), F.col("block").alias("block_b"), "doc_id")
-    large = members.where("blocks > 1")
-    ends = large.select("candidates", F.col("block").alias("block_a"), F.col("block").alias("block_b"), "ends").distinct()
-    places = own.unionByName(ends.withColumn("doc_id", F.explode("ends")).drop("ends"))
-    links = write_then_read(_links(texts, places.withColumn("part", F.col("doc_id")), width, percent), f"{folder}/links")
+    # The ids grow with the corpus, so they are merged with the texts at any size rather than broadcast.  The texts
+    # of groups are stored, so that large groups can be read again without the rest.
+    held = write_then_read(texts.join(members.hint("merge"), "doc_id"), f"{folder}/held")
+    large, place = held.where("blocks > 1"), ["candidates", F.col("block").alias("block_a"), F.col("block").alias("block_b")]
+    ends = members.where("blocks > 1").select(*place, "ends").distinct().withColumn("doc_id", F.explode("ends")).drop("ends")
+    placed = held.select(*place, "doc_id", "text").unionByName(large.select("doc_id", "text").join(ends, "doc_id"))
+    links = write_then_read(_links(placed.withColumn("part", F.col("doc_id")), width, percent), f"{folder}/links")
     if not large.isEmpty():
-        links = links.unionByName(_links_across(texts, large, links, width, percent, frequent, folder))
+        links = links.unionByName(_links_across(large, links, width, percent, frequent, folder))
 
     # Sets too small for keys link only with equal ones; ids that stand for two classes join them.
     components = connected_components(links, "a", "b")
