@@ -42,3 +42,9 @@ def test_backfill_reads_only_the_asked_dates(spark, odd_dir):
     month = loads.subscribed_views(t.heartbeats, t.subscription_cycles).filter(F.col("local_date").isin(["2023-05-01", "2023-05-02"]))
     plan = loads.hours_by_date_asset(month)._jdf.queryExecution().executedPlan().toString()
     assert "In(local_d" in plan[plan.index("PushedFilters"):]
+
+
+def test_backfill_never_broadcasts_the_periods(spark, odd_dir):
+    t = Tables(spark, odd_dir)
+    views = loads.subscribed_views(t.heartbeats, t.subscription_cycles)
+    assert "Broadcast" not in views._jdf.queryExecution().executedPlan().toString()

@@ -22,9 +22,13 @@ from viewpulse.sources.sinks import append_table, read_if_stored, write_table, w
 # -- hours backfill ------------------------------------------------------------------------
 
 def subscribed_views(heartbeats: DataFrame, cycles: DataFrame) -> DataFrame:
-    """Qualified views of accounts inside one of their billing periods; repeated reports are still in."""
+    """Qualified views of accounts inside one of their billing periods; repeated reports are still in.
+
+    Periods grow with the accounts but take little room in their files, so they
+    are merged with the views at any size rather than broadcast.
+    """
     views = heartbeats.filter(qualified_play()).select("heartbeat_id", "user_id", "title_id", "local_date", "play_seconds")
-    periods = cycles.select("user_id", "cycle_start", "cycle_expire").distinct()
+    periods = cycles.select("user_id", "cycle_start", "cycle_expire").hint("merge")
     inside = ((views["local_date"] >= periods["cycle_start"])
               & (periods["cycle_expire"].isNull() | (views["local_date"] <= periods["cycle_expire"])))
     return views.join(periods, (views["user_id"] == periods["user_id"]) & inside, "left_semi")
@@ -50,20 +54,22 @@ def backfill_hours(spark: SparkSession, heartbeats: DataFrame, cycles: DataFrame
                    max_months: int | None = None) -> list:
     """Write hours by date and asset for the dates the target lacks, one month per write.
 
-    Each month is one job that reads its own dates only and writes them as
-    partitions; a rerun (after
+    Each month is one job that reads its own dates and the billing periods
+    that touch them, and writes the dates as partitions; a rerun (after
     a stop or a crash) starts again at the first missing date and never
     rewrites a date that is already there.  Returns the months written.
     """
-    views = subscribed_views(heartbeats, cycles)
     dates = missing_dates(spark, heartbeats, target)
     months: dict[datetime.date, list] = {}
     for d in dates:
         months.setdefault(d.replace(day=1), []).append(d)
     done = []
     for month in sorted(months)[:max_months]:
+        first, last = months[month][0], months[month][-1]
+        periods = cycles.filter((F.col("cycle_start") <= F.lit(last))
+                                & (F.col("cycle_expire").isNull() | (F.col("cycle_expire") >= F.lit(first))))
         # Filtered before repeats are removed, so the dates reach the scan.
-        part = views.filter(F.col("local_date").isin(months[month]))
+        part = subscribed_views(heartbeats, periods).filter(F.col("local_date").isin(months[month]))
         write_table(hours_by_date_asset(part), target, ["local_date"])
         done.append(month)
     return done
