@@ -52,3 +52,9 @@ def test_approx_reach_close_to_exact(spark, small_dir):
         e = exact[(r.show_key, r.local_date)]
         assert r.plays == e.plays and abs(r.hours - e.hours) < 1e-6
         assert abs(r.viewers_est - e.viewers) <= 0.05 * e.viewers + 10
+
+
+def test_approx_reach_holds_sketches_that_grow(spark, small_dir):
+    # Registers of a fixed size are columns of a plain hash aggregate: some 13 kB for every show-day.
+    plan = reach_jobs.approx_daily_reach(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate(keys=[show_key" in plan
