@@ -44,7 +44,13 @@ def test_backfill_reads_only_the_asked_dates(spark, odd_dir):
     assert "In(local_d" in plan[plan.index("PushedFilters"):]
 
 
-def test_backfill_never_broadcasts_the_periods(spark, odd_dir):
-    t = Tables(spark, odd_dir)
+def test_backfill_never_broadcasts_the_periods(spark, tmp_path):
+    spark.createDataFrame([("u", "2023-05-01", "2023-05-31")], "user_id string, cycle_start string, cycle_expire string").select(
+        "user_id", F.to_date("cycle_start").alias("cycle_start"), F.to_date("cycle_expire").alias("cycle_expire")
+    ).write.parquet(f"{tmp_path}/subscription_cycles.parquet")
+    spark.createDataFrame([(1, "u", "t", 200.0, "main")], "heartbeat_id long, user_id string, title_id string, play_seconds double, video_type string"
+                          ).withColumn("local_date", F.lit("2023-05-31").cast("date")).write.parquet(f"{tmp_path}/heartbeats.parquet")
+    t = Tables(spark, str(tmp_path))
     views = loads.subscribed_views(t.heartbeats, t.subscription_cycles)
     assert "Broadcast" not in views._jdf.queryExecution().executedPlan().toString()
+    assert views.count() == 1
