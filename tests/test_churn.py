@@ -1,5 +1,7 @@
 """Subscription-period and churn jobs against independent SQL answers."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,3 +87,28 @@ def test_engagement_rerun_replaces_only_recent_dates(spark, small_dir, tmp_path)
     again = churn_jobs.engagement_fact_build(spark, small_dir, target)
     assert again.count() == n
     assert all(os.path.getmtime(f) == m for f, m in stamps.items())
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def _report_scans(df):
+    return len(re.findall(r"FileScan parquet \[heartbeat_id", _plan(df)))
+
+
+def test_features_read_the_reports_once_and_shuffle_them_by_account(spark, odd_dir):
+    features = churn_jobs.user_cycle_features(spark, odd_dir)
+    assert _report_scans(features) == 1
+    assert not re.search(r"hashpartitioning\((heartbeat_id|title_id)", _plan(features))
+
+
+def test_a_week_counts_once_however_many_titles_it_has(spark):
+    rows = [("u", "s", "t1", "2024-12-30"), ("u", "s", "t2", "2025-01-01"), ("u", "s", "t1", "2025-01-05"), ("u", "s", "t1", "2025-01-06")]
+    engagement = spark.createDataFrame(rows, "user_id string, sub_id string, title_id string, local_date string").select(
+        "user_id", "sub_id", "title_id", F.to_date("local_date").alias("local_date"), F.lit("2024-12-20").cast("date").alias("cycle_start"),
+        F.lit(None).cast("string").alias("series_id"), F.lit("movies").alias("content_category"), F.lit("movie").alias("asset_type"),
+        F.lit(0.5).alias("hours"))
+    periods = engagement.select("sub_id", "cycle_start", F.lit(1).alias("tenure"), F.lit(0).alias("is_cancel"), F.lit(0).alias("is_voluntary")).distinct()
+    row = churn.period_features(periods, engagement).first()
+    assert (row.weeks_viewed, row.titles_viewed, row.hours_total) == (2, 2, 2.0)
