@@ -61,3 +61,16 @@ def test_slope_point_is_the_first_grid_point_below_the_share(spark):
     x = got["g"]
     ratio = lambda v: math.exp(-0.4 * (v - 1))                     # slope(v) / slope(1)
     assert ratio(x) < 1 / 50 <= ratio(x - 0.5)
+
+
+def test_fit_takes_its_points_once(spark):
+    taken = spark.sparkContext.accumulator(0)
+
+    def counted(frames):
+        for frame in frames:
+            taken.add(len(frame))
+            yield frame
+
+    points = _points(spark, {"g": [(x, 0.3 * math.exp(-0.4 * x)) for x in (0.5, 1.5, 3.5, 7.5)]})
+    assert len(curves.fit_exp_decay(points.mapInPandas(counted, points.schema)).collect()) == 1
+    assert taken.value == 4

@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewpulse.operators.churn import HOUR_BIN_EDGES
+from viewpulse.session import run_folder
+from viewpulse.sources.sinks import write_then_read
 
 A_BOUNDS, B_BOUNDS, C_BOUNDS = (0.0, 1.0), (-5.0, 0.0), (0.0, 1.0)
 # Grid of b: 501 points over the bounds, then two refinements of 101 points each.
@@ -106,7 +108,11 @@ def _search(points: DataFrame, b_values: DataFrame) -> DataFrame:
 
 
 def fit_exp_decay(points: DataFrame, min_points: int = 3) -> DataFrame:
-    """Bounded least-squares fit of y = a exp(b x) + c per group with at least ``min_points`` points."""
+    """Bounded least-squares fit of y = a exp(b x) + c per group with at least ``min_points`` points.
+
+    The points are few but may come from all viewing, so they are stored once for all passes of the search.
+    """
+    points = write_then_read(points, f"{run_folder(points.sparkSession, 'curve-fit')}/points")
     counts = points.groupBy("grp").agg(F.count(F.lit(1)).cast("bigint").alias("points"))
     groups = counts.filter(F.col("points") >= min_points)
     pts = points.join(groups.select("grp"), "grp", "left_semi").cache()
