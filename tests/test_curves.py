@@ -74,3 +74,7 @@ def test_fit_takes_its_points_once(spark):
     points = _points(spark, {"g": [(x, 0.3 * math.exp(-0.4 * x)) for x in (0.5, 1.5, 3.5, 7.5)]})
     assert len(curves.fit_exp_decay(points.mapInPandas(counted, points.schema)).collect()) == 1
     assert taken.value == 4
+
+
+def test_slope_point_job_reads_no_reports_after_its_fit(spark, odd_dir):
+    assert "heartbeat_id" not in curve_jobs.decay_slope_point(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
