@@ -112,3 +112,7 @@ def test_a_week_counts_once_however_many_titles_it_has(spark):
     periods = engagement.select("sub_id", "cycle_start", F.lit(1).alias("tenure"), F.lit(0).alias("is_cancel"), F.lit(0).alias("is_voluntary")).distinct()
     row = churn.period_features(periods, engagement).first()
     assert (row.weeks_viewed, row.titles_viewed, row.hours_total) == (2, 2, 2.0)
+
+
+def test_feature_matrix_reads_the_reports_once(spark, odd_dir):
+    assert _report_scans(churn_jobs.model_feature_matrix(spark, odd_dir)) == 0  # its rows are stored by then
