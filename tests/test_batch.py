@@ -3,6 +3,7 @@
 import datetime
 import glob
 import os
+import re
 import tempfile
 
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from conftest import assert_same, duck
 from viewpulse.operators import loads
 from viewpulse.plans import batch_jobs
+from viewpulse.sources.tables import Tables
 
 
 def test_backfill_resumes_and_writes_each_date_once(spark, odd_dir):
@@ -64,3 +66,9 @@ def test_kpi_union_flags_one_latest_value_per_day(spark, small_dir):
     latest = out.filter("is_latest").join(per_day, ["show_key", "day"])
     assert latest.filter("has_actual = 1 AND phase <> 'actual'").count() == 0
     assert {r.phase for r in out.select("phase").distinct().collect()} <= {"actual", "post_launch", "pre_launch"}
+
+
+def test_segment_features_shuffle_the_reports_by_account_only(spark, odd_dir):
+    plan = batch_jobs._segment_features(Tables(spark, odd_dir))._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"FileScan parquet \[heartbeat_id", plan)) == 1  # new titles are counted without the single reports
+    assert not re.search(r"hashpartitioning\((heartbeat_id|title_id)", plan)

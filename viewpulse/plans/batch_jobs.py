@@ -17,7 +17,7 @@ from viewpulse.operators import budgets, churn, curves, forecast, loads, reach,
 from viewpulse.operators.comparisons import first_offers
 from viewpulse.operators.intervals import default_profile_segment
 from viewpulse.session import run_folder
-from viewpulse.sources.sinks import write_table
+from viewpulse.sources.sinks import write_table, write_then_read
 from viewpulse.sources.tables import Tables
 
 # Decay curve spreading a show's first-60-day value over its days (see title_jobs).
@@ -160,7 +160,7 @@ def budget_scenarios(spark: SparkSession, base_dir: str, budget: float | None =
     gain = {(r.medal, r.pillar): r.h or 0.0 for r in gains.collect()}
     kinds = [{"pillar": r.pillar, "medal": r.medal_filled, "cost": r.c, "hours": gain.get((r.medal_filled, r.pillar), gain.get((r.medal_filled, None), 0.0))}
              for r in costs.filter("pillar is not null and cost is not null").groupBy("pillar", "medal_filled").agg(F.median("cost").alias("c")).collect()]
-    features = _segment_features(t).cache()
+    features = write_then_read(_segment_features(t), f"{run_folder(spark, 'budget')}/period_features")
     segment = F.concat(F.lit("segment:"), F.col("segment"))
     fits = {r.grp: r for r in curves.fit_exp_decay(curves.curve_points(curves.grouped_bins(features, extra_groups=(segment,)))).collect()}
     sizes = features.groupBy(segment.alias("grp")).agg(F.count(F.lit(1)).alias("subs"), F.avg("hours_total").alias("mean_hours")).collect()
