@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from viewpulse.session import build_session
+from viewpulse.sources.tables import SCHEMAS
 
 TABLES = ["heartbeats", "subscription_cycles", "profiles", "title_catalog", "offering_windows", "geo_map",
           "live_schedule", "title_tiers", "tier_overrides", "legacy_streams", "credit_records", "spend_sheets", "theatrical_releases",
@@ -40,6 +41,14 @@ def odd_dir():
     return inside if os.path.isdir(inside) else os.path.join(root, "..", "odd")
 
 
+@pytest.fixture
+def empty_dir(spark, tmp_path):
+    """Tables without rows, for tests of what a job reads and shuffles."""
+    for t in ("heartbeats", "subscription_cycles", "title_catalog", "profiles"):
+        spark.createDataFrame([], SCHEMAS[t]).write.parquet(f"{tmp_path}/{t}.parquet")
+    return str(tmp_path)
+
+
 def duck(base_dir):
     con = duckdb.connect()
     con.sql("SET TimeZone='UTC'")

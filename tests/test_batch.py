@@ -68,7 +68,7 @@ def test_kpi_union_flags_one_latest_value_per_day(spark, small_dir):
     assert {r.phase for r in out.select("phase").distinct().collect()} <= {"actual", "post_launch", "pre_launch"}
 
 
-def test_segment_features_shuffle_the_reports_by_account_only(spark, odd_dir):
-    plan = batch_jobs._segment_features(Tables(spark, odd_dir))._jdf.queryExecution().executedPlan().toString()
+def test_segment_features_shuffle_the_reports_by_account_only(spark, empty_dir):
+    plan = batch_jobs._segment_features(Tables(spark, empty_dir))._jdf.queryExecution().executedPlan().toString()
     assert len(re.findall(r"FileScan parquet \[heartbeat_id", plan)) == 1  # new titles are counted without the single reports
     assert not re.search(r"hashpartitioning\((heartbeat_id|title_id)", plan)

@@ -97,8 +97,8 @@ def _report_scans(df):
     return len(re.findall(r"FileScan parquet \[heartbeat_id", _plan(df)))
 
 
-def test_features_read_the_reports_once_and_shuffle_them_by_account(spark, odd_dir):
-    features = churn_jobs.user_cycle_features(spark, odd_dir)
+def test_features_read_the_reports_once_and_shuffle_them_by_account(spark, empty_dir):
+    features = churn_jobs.user_cycle_features(spark, empty_dir)
     assert _report_scans(features) == 1
     assert not re.search(r"hashpartitioning\((heartbeat_id|title_id)", _plan(features))
 
@@ -114,5 +114,5 @@ def test_a_week_counts_once_however_many_titles_it_has(spark):
     assert (row.weeks_viewed, row.titles_viewed, row.hours_total) == (2, 2, 2.0)
 
 
-def test_feature_matrix_reads_the_reports_once(spark, odd_dir):
-    assert _report_scans(churn_jobs.model_feature_matrix(spark, odd_dir)) == 0  # its rows are stored by then
+def test_feature_matrix_reads_the_reports_once(spark, empty_dir):
+    assert _report_scans(churn_jobs.model_feature_matrix(spark, empty_dir)) == 0  # its rows are stored by then
