@@ -77,6 +77,27 @@ def test_a_chain_of_near_copies_holds_across_blocks(spark, monkeypatch):
     assert {(r.doc_id, r.component_id) for r in found} == {(i, i // 1000 * 1000) for i, _ in rows}
 
 
+def test_texts_that_share_a_few_shingles_are_not_copied_between_blocks(spark, monkeypatch):
+    """Long texts that have little in common meet by chance; none of them goes on to be compared across blocks."""
+    rng = random.Random(5)
+    passages = [prose(rng, 8) for _ in range(400)]
+    rows = [(i, " ".join(rng.sample(passages, 60))) for i in range(60)]
+    placed, links = [], ngram_join._links
+    monkeypatch.setattr(ngram_join, "GROUP_SHINGLES", 3000)
+    monkeypatch.setattr(ngram_join, "_links", lambda texts, *a: placed.append(texts.count()) or links(texts, *a))
+    found = ngram_join.ngram_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.component_id == r.doc_id for r in found)
+    assert placed[0] > 30 and placed[1:] == [0]
+
+
+def test_shuffle_files_of_the_join_go_with_each_step(docs, monkeypatch):
+    setting, seen, write = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", [], ngram_join.write_then_read
+    before = docs.sparkSession.conf.get(setting)
+    monkeypatch.setattr(ngram_join, "write_then_read", lambda *a: seen.append(docs.sparkSession.conf.get(setting)) or write(*a))
+    ngram_join.drop_near_copies(docs)
+    assert set(seen) == {"true"} and docs.sparkSession.conf.get(setting) == before
+
+
 def test_one_of_each_component_stays(docs):
     left = ngram_join.drop_near_copies(docs)
     assert left.columns == docs.columns

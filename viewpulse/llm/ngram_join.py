@@ -16,14 +16,16 @@ The join is exact and runs in three parts:
    all its leaves are already connected.  Leaves that remain are compared
    exactly.  Groups above ``GROUP_SHINGLES`` are cut into blocks.  Each block
    is connected by itself first, with two sets of the whole group in all of
-   them to hold its blocks together.  Then only sets that still share a key
-   with a set of another component go on, to be compared across blocks.
+   them to hold its blocks together.  Then only sets that share a key with a
+   set of another component, and are alike by their bitmaps, go on to be
+   compared across blocks.
 3. **Components.**  The links found are joined into connected components.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,10 +36,12 @@ from viewpulse.llm.components import connected_components
 from viewpulse.llm.hashing import mix, shingle_set, word_hashes
 from viewpulse.llm.rows import fields, packed
 from viewpulse.session import run_folder
-from viewpulse.sources.sinks import write_then_read
+from viewpulse.sources.sinks import brief_shuffles, write_then_read
 
 GROUP_SHINGLES = 500_000  # shingles of one block of a candidate group: 4 MB of hashes
 BITMAP_BITS = 2048
+KEY_PASSES = 2  # the keys take more room than the texts, so they are made and shuffled a part at a time
+WIDE_KEY = 1_000  # sets of a key whose bitmaps are compared at once
 FREQUENT = 100_000  # hashes that travel with the tasks: 800 kB
 WAYS = 16  # to cut a set in segments
 FANOUT = 32
@@ -130,8 +134,12 @@ def _sketches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
                                          names=["doc_id", "n_shingles", "set_a", "set_b"])
 
 
-def _keys(batches: Iterator[pa.RecordBatch], width: int, percent: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """From rows (doc_id, text, ...): the keys of each text beside its set and the columns after the text, all 64-bit."""
+def _keys(batches: Iterator[pa.RecordBatch], width: int, percent: int, frequent: np.ndarray,
+          turn: int = 0, passes: int = 1) -> Iterator[pa.RecordBatch]:
+    """From rows (doc_id, text, ...): the keys of each text beside its set and the columns after the text, all 64-bit.
+
+    One of several ``passes`` gives the keys whose remainder is ``turn``.
+    """
     bounds = size_bands(1, percent)
     for batch in batches:
         nodes, keys = [], []
@@ -139,7 +147,8 @@ def _keys(batches: Iterator[pa.RecordBatch], width: int, percent: int, frequent:
             hashes = shingle_set(words, width)
             if len(hashes) >= bounds[-3]:
                 bounds = size_bands(2 * len(hashes), percent)
-            keys.append(meeting_keys(hashes, percent, bounds, frequent))
+            found = meeting_keys(hashes, percent, bounds, frequent)
+            keys.append(found[found % np.uint64(passes) == turn] if passes > 1 else found)
             nodes.append(_content(hashes, 4))
         if keys:
             beside = [np.array(nodes, dtype=np.uint64), *(c.to_numpy() for c in batch.columns[2:])]
@@ -164,6 +173,63 @@ def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0].copy()), pa.array(pairs[:, 1].copy())], names=["a", "b"])
 
 
+def _bitmap(hashes: np.ndarray) -> bytes:
+    """A bitmap of a shingle set, with a bit for each shingle at least; its length is a power of two."""
+    bits = np.zeros(1 << max(6, (len(hashes) - 1).bit_length()), dtype=bool)
+    bits[hashes & np.uint64(len(bits) - 1)] = True
+    return np.packbits(bits).tobytes()
+
+
+def _bitmaps(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = [s for s in (shingle_set(words, width) for words in word_hashes(batch.column(0))) if len(s)]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.array([_content(s, 4) for s in sets], dtype=np.uint64).view(np.int64)),
+             pa.array([len(s) for s in sets], pa.int64()), pa.array([_bitmap(s) for s in sets], pa.binary())], names=["set_a", "size", "bits"])
+
+
+def alike(parts: np.ndarray, sizes: np.ndarray, bitmaps: list[bytes], percent: int) -> np.ndarray:
+    """For each set the position of one that it may link with, directly or through others; its own if there is none.
+
+    Sets of one part are known to be connected.  Bitmaps are folded to the
+    length of the shortest, and never differ in more bits than the sets do in
+    shingles, so no link is lost.
+    """
+    short = min(map(len, bitmaps))
+    bits = np.stack([np.bitwise_or.reduce(np.frombuffer(b, dtype=np.uint64).reshape(-1, short // 8), axis=0) for b in bitmaps])
+    apart = np.stack([np.bitwise_count(bits ^ row).sum(axis=1, dtype=np.int64) for row in bits])
+    both = sizes[:, None] + sizes
+    may = (apart * (100 + percent) <= both * (100 - percent)) & (parts[:, None] != parts)
+    np.fill_diagonal(may, True)
+    found = np.arange(len(parts))
+    while True:
+        least = np.where(may, found, len(found)).min(axis=1)
+        if (least == found).all():
+            return found
+        found = least
+
+
+def _met_alike(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """From rows (key, set_a, part, size, bits) sorted by key: links between sets of a key that may be linked."""
+    last, rows = None, []
+
+    def links() -> pa.RecordBatch:
+        nodes, parts, sizes, bitmaps = zip(*rows)
+        stands = alike(np.array(parts), np.array(sizes), bitmaps, percent).tolist()
+        pairs = [(nodes[i], nodes[j]) for j, i in enumerate(stands) if i != j]
+        return pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], names=["a", "b"])
+
+    for batch in batches:
+        for key, *row in zip(*(column.to_pylist() for column in batch.columns)):
+            if key != last:
+                if len(rows) > 1:
+                    yield links()
+                last, rows = key, []
+            rows.append(row)
+    if len(rows) > 1:
+        yield links()
+
+
 # --- signature trees --------------------------------------------------------
 
 class SignatureTree:
@@ -261,9 +327,13 @@ def _joined(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iter
 
 # --- the join ---------------------------------------------------------------
 
-def _candidates(keys: DataFrame) -> DataFrame:
-    """Rows (set_a, candidates): the sets that share a key, directly or through others."""
-    met = keys.repartition("key").sortWithinPartitions("key", "set_a").mapInArrow(_met, "a long, b long")
+def _meetings(keys: DataFrame) -> DataFrame:
+    """Links (a, b) that join all sets of each key."""
+    return keys.repartition("key").sortWithinPartitions("key", "set_a").mapInArrow(_met, "a long, b long")
+
+
+def _candidates(met: DataFrame) -> DataFrame:
+    """Rows (set_a, candidates): the sets that have met, directly or through others."""
     return connected_components(met, "a", "b").select(F.col("node").alias("set_a"), F.col("component").alias("candidates"))
 
 
@@ -286,9 +356,10 @@ def _links_across(large: DataFrame, links: DataFrame, width: int, percent: int,
     """Links between the blocks of ``large`` groups that ``links``, those within blocks, leave to be found.
 
     A link that joins two components runs between sets that share a key, so a
-    key whose sets are all in one component is done with.  The sets of the
-    other keys form new, smaller groups; a text is copied once for each block
-    of its new group.
+    key whose sets are all in one component is done with.  Most sets of the
+    other keys only have a few shingles in common, ever more of them as the
+    corpus grows; their bitmaps show that.  The rest forms new, small groups;
+    a text is copied once for each block of its new group.
     """
     texts = large.select("doc_id", "text")
     parts = connected_components(links, "a", "b")
@@ -298,9 +369,14 @@ def _links_across(large: DataFrame, links: DataFrame, width: int, percent: int,
     keys = write_then_read(
         texts.join(large.select("doc_id", "part").distinct().hint("merge"), "doc_id").select("doc_id", "text", "part")
         .mapInArrow(lambda batches: _keys(batches, width, percent, frequent), "key long, set_a long, part long"), f"{folder}/keys")
-    still_open = keys.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("key")
-    members = write_then_read(_in_blocks(
-        large.join(_candidates(keys.join(still_open, "key").select("key", "set_a")), "set_a")), f"{folder}/open")
+    still_open = keys.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("n")).where("low < high")
+    met = write_then_read(keys.join(still_open, "key").select("key", "set_a", "part", "n").distinct(), f"{folder}/met")
+    bitmaps = texts.select("text").mapInArrow(lambda batches: _bitmaps(batches, width), "set_a long, size long, bits binary")
+    may_link = (met.where(F.col("n") <= WIDE_KEY).join(bitmaps.dropDuplicates(["set_a"]), "set_a")
+                .select("key", "set_a", "part", "size", "bits").repartition("key").sortWithinPartitions("key")
+                .mapInArrow(lambda batches: _met_alike(batches, percent), "a long, b long"))
+    wide = _meetings(met.where(F.col("n") > WIDE_KEY).select("key", "set_a"))
+    members = write_then_read(_in_blocks(large.join(_candidates(may_link.unionByName(wide)), "set_a")), f"{folder}/open")
     places = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "candidates", F.least("block", "other").alias("block_a"), F.greatest("block", "other").alias("block_b"), "doc_id", "part")
     return _links(texts.join(places.hint("merge"), "doc_id"), width, percent)
@@ -316,33 +392,36 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     an id count as one document for links; rows without an id have a count
     but no component.  Equal texts are compared once, however often they occur.
     """
-    folder = run_folder(docs.sparkSession, "ngram-join")
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    sketches = write_then_read(texts.mapInArrow(
-        lambda batches: _sketches(batches, width), "doc_id long, n_shingles long, set_a long, set_b long"), f"{folder}/sketches")
-    known = sketches.where("n_shingles > 0 and doc_id is not null")
-
-    # Keys are many and short-lived: made again for the shuffle rather than stored.
-    frequent = frequent_shingles(texts, width)
-    candidates = _candidates(texts.where("doc_id is not null").mapInArrow(
-        lambda batches: _keys(batches, width, percent, frequent), "key long, set_a long"))
-
-    # The size is a key of its own here, so that Spark shuffles both sides of the last join and can split large classes.
-    classes = known.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first_id"), F.min("n_shingles").alias("n_shingles"))
-    members = write_then_read(_in_blocks(
-        classes.join(candidates, "set_a").withColumnRenamed("first_id", "doc_id")), f"{folder}/members")
-    # The ids grow with the corpus, so they are merged with the texts at any size rather than broadcast.  The texts
-    # of groups are stored, so that large groups can be read again without the rest.
-    held = write_then_read(texts.join(members.hint("merge"), "doc_id"), f"{folder}/held")
-    large, place = held.where("blocks > 1"), ["candidates", F.col("block").alias("block_a"), F.col("block").alias("block_b")]
-    ends = members.where("blocks > 1").select(*place, "ends").distinct().withColumn("doc_id", F.explode("ends")).drop("ends")
-    placed = held.select(*place, "doc_id", "text").unionByName(large.select("doc_id", "text").join(ends, "doc_id"))
-    links = write_then_read(_links(placed.withColumn("part", F.col("doc_id")), width, percent), f"{folder}/links")
-    if not large.isEmpty():
-        links = links.unionByName(_links_across(large, links, width, percent, frequent, folder))
-
-    # Sets too small for keys link only with equal ones; ids that stand for two classes join them.
-    components = connected_components(links, "a", "b")
+    with brief_shuffles(docs.sparkSession):
+        folder = run_folder(docs.sparkSession, "ngram-join")
+        texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+        sketches = write_then_read(texts.mapInArrow(
+            lambda batches: _sketches(batches, width), "doc_id long, n_shingles long, set_a long, set_b long"), f"{folder}/sketches")
+        known = sketches.where("n_shingles > 0 and doc_id is not null")
+
+        # Keys are many and short-lived: made again for the shuffle rather than stored.
+        frequent = frequent_shingles(texts, width)
+        met = [write_then_read(_meetings(texts.where("doc_id is not null").mapInArrow(
+            lambda batches, turn=turn: _keys(batches, width, percent, frequent, turn, KEY_PASSES), "key long, set_a long")),
+            f"{folder}/met-{turn}") for turn in range(KEY_PASSES)]
+        candidates = _candidates(reduce(DataFrame.unionByName, met))
+
+        # The size is a key of its own here, so that Spark shuffles both sides of the last join and can split large classes.
+        classes = known.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first_id"), F.min("n_shingles").alias("n_shingles"))
+        members = write_then_read(_in_blocks(
+            classes.join(candidates, "set_a").withColumnRenamed("first_id", "doc_id")), f"{folder}/members")
+        # The ids grow with the corpus, so they are merged with the texts at any size rather than broadcast.  The texts
+        # of groups are stored, so that large groups can be read again without the rest.
+        held = write_then_read(texts.join(members.hint("merge"), "doc_id"), f"{folder}/held")
+        large, place = held.where("blocks > 1"), ["candidates", F.col("block").alias("block_a"), F.col("block").alias("block_b")]
+        ends = members.where("blocks > 1").select(*place, "ends").distinct().withColumn("doc_id", F.explode("ends")).drop("ends")
+        placed = held.select(*place, "doc_id", "text").unionByName(large.select("doc_id", "text").join(ends, "doc_id"))
+        links = write_then_read(_links(placed.withColumn("part", F.col("doc_id")), width, percent), f"{folder}/links")
+        if not large.isEmpty():
+            links = links.unionByName(_links_across(large, links, width, percent, frequent, folder))
+
+        # Sets too small for keys link only with equal ones; ids that stand for two classes join them.
+        components = connected_components(links, "a", "b")
     named = classes.join(components, F.col("first_id") == F.col("node"), "left").select(
         "set_a", "set_b", "n_shingles", F.coalesce("component", "first_id").alias("component_id"))
     return (sketches.join(named, ["set_a", "set_b", "n_shingles"], "left")
@@ -356,15 +435,16 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Texts without words are no copies of each other and stay.
     """
-    folder = run_folder(docs.sparkSession, "near-copies")
-    # Rows get a key of their own, as ids may repeat; storing them keeps the keys the same for all that follows.
-    rows = write_then_read(packed(docs, row=F.monotonically_increasing_id()), f"{folder}/rows")
-    found = ngram_components(rows.select("row", F.col(f"doc.`{text_col}`").alias("text")), "row", "text", width, percent)
-    joined = found.where("component_id != doc_id").select("component_id").distinct()
-    order = F.struct(F.col("id").isNull(), "id", "row")
-    members = write_then_read(
-        found.join(joined, "component_id").select(F.col("doc_id").alias("row"), "component_id")
-        .join(rows.select("row", F.col(f"doc.`{id_col}`").alias("id")), "row"), f"{folder}/members")
+    with brief_shuffles(docs.sparkSession):
+        folder = run_folder(docs.sparkSession, "near-copies")
+        # Rows get a key of their own, as ids may repeat; storing them keeps the keys the same for all that follows.
+        rows = write_then_read(packed(docs, row=F.monotonically_increasing_id()), f"{folder}/rows")
+        found = ngram_components(rows.select("row", F.col(f"doc.`{text_col}`").alias("text")), "row", "text", width, percent)
+        joined = found.where("component_id != doc_id").select("component_id").distinct()
+        order = F.struct(F.col("id").isNull(), "id", "row")
+        members = write_then_read(
+            found.join(joined, "component_id").select(F.col("doc_id").alias("row"), "component_id")
+            .join(rows.select("row", F.col(f"doc.`{id_col}`").alias("id")), "row"), f"{folder}/members")
     kept = members.groupBy("component_id").agg(F.min(order)["row"].alias("kept"))
     copies = members.join(kept, "component_id").where("row != kept").select("row")
     return rows.join(copies.hint("merge"), "row", "left_anti").select(*fields(docs.columns))
