@@ -63,3 +63,11 @@ def test_embeddings_default_and_pluggable(spark, small_dir):
     plugged = documents.embed_documents(text_jobs.Tables(spark, small_dir).documents, model)
     rows = plugged.join(text_jobs.chunk_documents(spark, small_dir), ["doc_id", "chunk_no"]).collect()
     assert len(rows) == chunks and all(r.embedding[0] == float(len(r.chunk_text)) for r in rows)
+
+
+def test_vectors_are_scaled_as_a_whole(spark):
+    """The length of a vector isn't worked out again for each of its numbers."""
+    found = documents.embed_documents(spark.createDataFrame([(1, "one two two"), (2, "--")], "doc_id long, text string"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "aggregate(" not in plan and "transform(" not in plan
+    assert [round(sum(x * x for x in r.embedding), 5) for r in found.orderBy("doc_id").collect()] == [1, 0]

@@ -17,7 +17,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -71,10 +71,8 @@ def hashed_words_model(dim: int = EMBED_DIM) -> Callable[[DataFrame], DataFrame]
     def embed(chunks: DataFrame) -> DataFrame:
         words = chunks.withColumn("_w", F.regexp_extract_all(F.lower("chunk_text"), F.lit(WORD), 0))
         tf = HashingTF(inputCol="_w", outputCol="_v", numFeatures=dim).transform(words)
-        arr = vector_to_array(F.col("_v"))
-        norm = F.sqrt(F.aggregate(arr, F.lit(0.0), lambda a, x: a + x * x))
-        unit = F.when(norm > 0, F.transform(arr, lambda x: x / norm)).otherwise(arr)
-        return tf.select(*chunks.columns, F.transform(unit, lambda x: x.cast("float")).alias("embedding"))
+        unit = Normalizer(inputCol="_v", outputCol="_u").transform(tf)
+        return unit.select(*chunks.columns, vector_to_array("_u", "float32").alias("embedding"))
     return embed
 
 
